@@ -19,6 +19,7 @@ from eventide.operators import ordered
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import with_sliding_windows
 from eventide.plans.clickstream import distinct_actions
+from eventide.session import work_path
 from eventide.sources.tables import user_actions
 
 ROWS_PER_CHUNK = 1_000_000
@@ -125,13 +126,14 @@ def classify_lateness(df: DataFrame, window_start: str, width_ms: int, lateness_
 
 def late_window_audit(spark: SparkSession, base: str, side_path: str | None = None,
                       width_ms: int = 30 * MINUTE_MS, lateness_ms: int = HOUR_MS,
-                      rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+                      rows_per_chunk: int = ROWS_PER_CHUNK, side_output: bool = True) -> DataFrame:
     """30-minute counts per user and item with one hour of allowed lateness.
 
     Each record is classified against the watermark on its arrival (largest
     earlier event time minus 1 ms).  On-time and late records are counted; the
     total is the final revised count.  Too-late records are written with their
-    ``seq`` to ``side_path`` when one is given.
+    ``seq`` to ``side_path`` (a fresh folder in the shared checkpoint folder when
+    none is given); ``side_output=False`` skips the side table.
     """
     a = distinct_actions(
         user_actions(spark, base)
@@ -142,7 +144,8 @@ def late_window_audit(spark: SparkSession, base: str, side_path: str | None = No
     w = (w.withColumn("watermark_ms", F.col("max_before") - 1)
           .withColumn("window_start_ms", floor_to(F.col("t_ms"), width_ms)))
     classified = classify_lateness(w, "window_start_ms", width_ms, lateness_ms)
-    if side_path is not None:
+    if side_output:
+        side_path = side_path or work_path(spark, "too-late-actions")
         (classified.where(F.col("lateness") == "too_late")
                    .select("seq", "user_id", "item_id", "ts", "watermark_ms", "window_start_ms")
                    .write.mode("errorifexists").parquet(side_path))

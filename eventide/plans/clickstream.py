@@ -45,10 +45,14 @@ def page_views(actions: DataFrame, *extra_not_null: str) -> DataFrame:
 # ---------------------------------------------------------------- hot items
 
 def utc_millis_text(ms) -> "F.Column":
-    """``yyyy-MM-dd HH:mm:ss.SSS`` in UTC; years past 9999 print all digits, unsigned."""
-    ts = F.timestamp_millis(ms)
-    return F.concat(F.format_string("%04d", F.year(ts)),
-                    F.date_format(ts, "-MM-dd HH:mm:ss.SSS"))
+    """``yyyy-MM-dd HH:mm:ss.SSS`` of epoch milliseconds in UTC, whatever the session
+    time zone; years past 9999 print all their digits."""
+    days = F.floor(ms / F.lit(86_400_000))
+    day = F.date_from_unix_date(days.cast("int"))
+    rem = (ms - days * F.lit(86_400_000)).cast("bigint")
+    return F.format_string("%04d-%02d-%02d %02d:%02d:%02d.%03d", F.year(day), F.month(day),
+                           F.dayofmonth(day), F.floor(rem / 3_600_000), F.floor(rem / 60_000) % 60,
+                           F.floor(rem / 1000) % 60, rem % 1000)
 
 
 def item_view_counts_sliding(spark: SparkSession, base: str, size_ms: int = 20 * MINUTE_MS,
