@@ -436,3 +436,44 @@ WITH a AS (SELECT DISTINCT seq, user_id, item_id FROM user_actions
 SELECT user_id, item_id, count(*) AS actions, min(seq) AS first_seq, max(seq) AS last_seq
 FROM a GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- validation
+
+VALID_TS_RANGE = (946684800, 4102444800)
+
+
+def action_log_clean(spark: SparkSession, base: str, quarantine_path: str | None = None,
+                     quarantine: bool = True) -> DataFrame:
+    """Validate the action log: drop replays, normalise behavior, split valid from rejected.
+
+    Behavior is trimmed of spaces and lower-cased.  A record is valid with a
+    user, an item, a time in years 2000 to 2099 (epoch seconds) and a behavior
+    of pv, cart, fav or buy.  Rejected records are written with ``seq`` and a
+    reason to ``quarantine_path`` (a fresh folder in the shared checkpoint
+    folder when none is given).
+    """
+    from eventide.session import work_path
+    a = distinct_actions(user_actions(spark, base))
+    b = F.lower(F.trim(F.col("behavior")))
+    lo, hi = VALID_TS_RANGE
+    reason = (F.when(F.col("user_id").isNull(), F.lit("missing_user"))
+               .when(F.col("item_id").isNull(), F.lit("missing_item"))
+               .when(F.col("ts").isNull(), F.lit("missing_ts"))
+               .when((F.col("ts") < lo) | (F.col("ts") >= hi), F.lit("ts_out_of_range"))
+               .when(b.isNull() | ~b.isin(*BEHAVIORS), F.lit("bad_behavior")))
+    checked = a.withColumn("behavior", b).withColumn("reason", reason)
+    if quarantine:
+        (checked.where(F.col("reason").isNotNull())
+                .select("seq", "reason", "user_id", "item_id", "category_id", "behavior", "ts")
+                .write.mode("errorifexists").parquet(quarantine_path or work_path(spark, "action-rejects")))
+    return (checked.where(F.col("reason").isNull())
+                   .select("seq", "user_id", "item_id", "category_id", "behavior", "ts"))
+
+
+ACTION_LOG_CLEAN_SQL = """
+WITH a AS (SELECT DISTINCT * FROM user_actions)
+SELECT seq, user_id, item_id, category_id, lower(trim(behavior)) AS behavior, ts FROM a
+WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL
+  AND ts >= 946684800 AND ts < 4102444800 AND lower(trim(behavior)) IN ('pv', 'cart', 'fav', 'buy')
+"""
