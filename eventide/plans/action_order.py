@@ -476,10 +476,11 @@ def window_reduce(spark: SparkSession, base: str, width_ms: int = 30 * MINUTE_MS
         F.aggregate(F.sequence(F.lit(0), F.lit(bits + 1)),
                     F.struct(F.lit(0).cast("bigint").alias("l"), F.lit(width_s - 1).cast("bigint").alias("r")),
                     search)["l"])
+    long_chunk = n >= bits
     summary = F.struct(
         F.col("_first_seq").alias("first_seq"),
-        F.when(n < bits, us).alias("raw"),
-        lo.alias("lo"), threshold.alias("thr"))
+        F.when(~long_chunk, us).alias("raw"),
+        F.when(long_chunk, lo).alias("lo"), F.when(long_chunk, threshold).alias("thr"))
     chunks = per_chunk.select("user_id", "_ws", "_first_seq", "_last_seq", "_first_u",
                               "_first_behavior", "_last", summary.alias("_summary"))
     merged = (chunks.groupBy("user_id", "_ws")

@@ -234,11 +234,13 @@ FROM a GROUP BY 1
 # ---------------------------------------------------------------- approximate
 
 def approx_distinct_users_per_item_hour(spark: SparkSession, base: str,
-                                        rsd: float = 0.01) -> DataFrame:
+                                        rsd: float = 0.02) -> DataFrame:
     """Approximate distinct viewers per item and hour (HyperLogLog++).
 
     The sketch is a fixed-size partial aggregate, so a hot item's hour merges
-    one sketch per map task instead of shuffling its viewers.
+    one sketch per map task instead of shuffling its viewers.  At ``rsd=0.02``
+    small groups are counted almost exactly (linear counting over 4096
+    registers) and large ones within a few percent.
     """
     views = page_views(user_actions(spark, base), "user_id")
     hour = floor_to(seconds_to_ms("ts"), HOUR_MS).alias("window_start_ms")

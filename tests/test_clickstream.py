@@ -25,3 +25,20 @@ ORACLE_CASES = [
 def test_matches_sql(spark, request, scale, job, sql):
     base = request.getfixturevalue(scale)
     assert_same(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_approx_distinct_within_error(spark, request, scale):
+    from tests.util import duck_rows
+    base = request.getfixturevalue(scale)
+    got = {(r.item_id, r.window_start_ms): r.approx_users
+           for r in cs.approx_distinct_users_per_item_hour(spark, base).collect()}
+    exact = {(i, w): n for i, w, n in duck_rows(base, cs.DISTINCT_USERS_PER_ITEM_HOUR_EXACT_SQL)}
+    assert got.keys() == exact.keys()
+    close = 0
+    for k, n in exact.items():
+        est = got[k]
+        assert est >= 1
+        assert abs(est - n) <= max(0.15 * n, 2)
+        close += abs(est - n) <= max(0.05 * n, 1)
+    assert close >= 0.99 * len(exact)
