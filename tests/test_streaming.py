@@ -98,3 +98,32 @@ def test_user_sink(spark, odd, scratch):
     got = jobs.user_sink(spark, odd, root=os.path.join(scratch, "us"))
     total = got.agg(F.sum("actions")).first()[0]
     assert total == spark.read.parquet(os.path.join(odd, "user_actions.parquet")).dropDuplicates(["seq"]).count()
+
+
+def test_user_timer_process_matches_closed_windows(spark, odd, scratch):
+    from eventide.plans import clickstream as cs
+    from eventide.streaming import timers
+    got = {(r.window_end_ms, r.rank): (r.item_id, r.view_count)
+           for r in timers.user_timer_process(spark, odd, root=os.path.join(scratch, "tm")).collect()}
+    assert got
+    # Rankings that fired must equal the batch ranking over the same valid views for
+    # windows closed before the largest valid time.
+    views = spark.read.parquet(os.path.join(odd, "user_actions.parquet")).where(
+        "behavior = 'pv' AND item_id IS NOT NULL AND ts BETWEEN 946684800 AND 4102444799")
+    assert max(w for w, _ in got) <= views.agg(F.max("ts")).first()[0] * 1000
+    from eventide.operators.ranking import top_n
+    from eventide.operators.windows import sliding_counts
+    counts = sliding_counts(views.withColumn("t", F.col("ts") * 1000), ["item_id"], "t", 1_200_000, 300_000,
+                            count_col="view_count")
+    ranked = top_n(counts, ["window_end_ms"], [F.col("view_count").desc(), F.col("item_id").asc()], 3)
+    want = {(r.window_end_ms, r.rank): (r.item_id, r.view_count) for r in ranked.collect()}
+    fired = {w for w, _ in got}
+    assert got == {k: v for k, v in want.items() if k[0] in fired}
+
+
+def test_generated_sources(spark):
+    from eventide.sources.generated import rows_table, sequence
+    assert sequence(spark, 0, 1000).count() == 1001
+    # Made-up literal rows for the test.
+    t = rows_table(spark, [("a", 1), ("b", 2)], "word string, count int", "lit_words")
+    assert spark.sql("SELECT sum(count) FROM lit_words").first()[0] == 3 and t.count() == 2
