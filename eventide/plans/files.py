@@ -39,6 +39,13 @@ def csv_table_with_header(spark: SparkSession, path: str, name: str | None = Non
     return register_csv_table(spark, name, path, PRODUCT_TABLE_SCHEMA, header=True)
 
 
+CSV_TABLE_WITH_HEADER_SQL = """
+SELECT user_id, item_id AS pro_id, CAST(category_id AS VARCHAR) AS pro_type_id,
+       NULLIF(behavior, '') AS act_type, CAST(ts AS VARCHAR) AS "timestamp"
+FROM user_actions
+"""
+
+
 def csv_group_sum_report(spark: SparkSession, path: str, out_path: str | None = None) -> DataFrame:
     """Sum of user ids per action type, queried in SQL over a CSV table with a header.
 
