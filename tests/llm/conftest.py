@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import types as T
 
@@ -6,11 +8,8 @@ WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu x
 
 def prose(seed: int, words: int = 80) -> str:
     """Made-up text whose words depend on the seed alone."""
-    state, out = seed * 2654435761 % 2**32 or 1, []
-    for _ in range(words):
-        state = state * 1103515245 % 2**31 + 12345
-        out.append(WORDS[state >> 8 & 15] + WORDS[state >> 14 & 15])
-    return " ".join(out)
+    pick = random.Random(seed).choice
+    return " ".join(pick(WORDS) + pick(WORDS) for _ in range(words))
 
 
 ODD_TEXTS = [
