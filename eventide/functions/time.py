@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 # ISO-8601 instant accepted by the feeds: date 'T' time, an optional fraction of
 # one to three digits, then 'Z' or a +hh:mm / -hh:mm offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,3})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,3})?(Z|[+-]\d{2}:\d{2})\z"
 # Spark datetime pattern that parses the same text once the shape is checked.
 ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
-EPOCH_DIGITS_PATTERN = r"^\d+$"
+EPOCH_DIGITS_PATTERN = r"^\d+\z"
 
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+# The last millisecond of year 9999, the latest time that a TIMESTAMP column shows.
+LAST_TIMESTAMP_MS = 253402300799999
 
 
 def col_of(c: Column | str) -> Column:
@@ -71,6 +73,3 @@ def floor_to(ms: Column | str, width_ms: int, offset_ms: int = 0) -> Column:
     m = col_of(ms)
     return m - F.pmod(m - F.lit(offset_ms), F.lit(width_ms))
 
-
-def ms_to_timestamp(ms: Column | str) -> Column:
-    return F.timestamp_millis(col_of(ms))
