@@ -9,9 +9,13 @@ would close as its clock advances.
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -24,7 +28,7 @@ from eventide.plans.action_order import arrival_watermarks
 from eventide.plans.text import space_tokens
 from eventide.session import work_path
 from eventide.sources.tables import FEED_MESSAGES_SCHEMA, TEXT_LINES_SCHEMA, USER_ACTIONS_SCHEMA
-from eventide.streaming.microbatch import (BatchState, merge_into_buckets, read_bucketed, read_outputs,
+from eventide.streaming.microbatch import (BatchState, DeltaTable, SeenPositions, read_outputs,
                                            write_batch_output)
 
 FINAL_BATCH = 1 << 40
@@ -52,10 +56,61 @@ def _scalar(df: DataFrame):
     return None if row is None else row[0]
 
 
-# ---------------------------------------------------------------- hot items
+# ---------------------------------------------------------------- windows in log order
 
-HOT_STATE_SCHEMA = "window_end_ms long, item_id long, view_count long, max_t long"
+COUNT_STATE = "n long, max_t long"
 HOT_OUTPUT_SCHEMA = "window_end_ms long, rank long, item_id long, view_count long"
+BEHAVIOR_OUTPUT_SCHEMA = ("behavior string, item_count long, window_start_ms long, window_end_ms long, "
+                          "rowtime_ms long")
+
+
+def hot_item_views(actions: DataFrame, size_ms: int = 20 * MINUTE_MS, slide_ms: int = 5 * MINUTE_MS) -> DataFrame:
+    """Views per sliding window and item, of records that arrive before their window closes."""
+    views = actions.where((F.col("behavior") == "pv") & F.col("item_id").isNotNull())
+    expanded = with_sliding_windows(views.select("item_id", "t_ms", "max_before"), "t_ms", size_ms, slide_ms)
+    kept = expanded.where(F.col("max_before").isNull() | (F.col("max_before") < F.col("window_end_ms")))
+    return kept.groupBy("window_end_ms", "item_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def actions_in_order(batch: DataFrame, seen: SeenPositions, batch_id: int, carried: int | None) -> DataFrame:
+    """The batch's new records with ``t_ms`` and ``max_before``, the clock on their arrival."""
+    fresh = seen.fresh(batch, batch_id).withColumn("t_ms", seconds_to_ms("ts")).cache()
+    return arrival_watermarks(fresh).withColumn("max_before", F.greatest("max_before", F.lit(carried).cast("long")))
+
+
+def _closed_windows(source: DataFrame, root: str, keys: str, count: Callable[[DataFrame], DataFrame],
+                    output: Callable[[DataFrame], DataFrame], output_schema: str, finish: bool) -> DataFrame:
+    """Counts per window over the action log in ``seq`` order; each window is written once, when closed.
+
+    ``count`` turns a batch's records into rows of ``keys`` (the first is ``window_end_ms``) and ``n``.
+    Counts of open windows and the clock, the largest event time so far, are the state between
+    batches. ``finish`` closes all windows at the end of the input.
+    """
+    spark = source.sparkSession
+    names = [key.split()[0] for key in keys.split(",")]
+    state = BatchState(spark, f"{root}/state", f"{keys}, {COUNT_STATE}")
+    seen = SeenPositions(spark, f"{root}/seen", "seq")
+    out = f"{root}/output"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        before = state.read_before(batch_id)
+        carried = _scalar(before.agg(F.max("max_t")))
+        actions = actions_in_order(batch, seen, batch_id, carried)
+        clock = max((t for t in (carried, _scalar(actions.agg(F.max("t_ms")))) if t is not None), default=None)
+        counts = (before.where("window_end_ms is not null").select(*names, "n").unionByName(count(actions))
+                  .groupBy(*names).agg(F.sum("n").alias("n"))).cache()
+        closed = F.lit(False) if clock is None else F.col("window_end_ms") <= clock
+        write_batch_output(output(counts.where(closed)), out, batch_id)
+        clock_row = spark.createDataFrame([(*[None] * len(names), None, clock)], f"{keys}, {COUNT_STATE}")
+        state.write(batch_id, counts.where(~closed).withColumn("max_t", F.lit(None).cast("long"))
+                    .unionByName(clock_row))
+        counts.unpersist()
+
+    _run(source, process, f"{root}/checkpoint")
+    if finish:
+        left = state.read_before(None).where("window_end_ms is not null").select(*names, "n")
+        write_batch_output(output(left), out, FINAL_BATCH)
+    return read_outputs(spark, out, output_schema)
 
 
 def hot_items_stream(spark: SparkSession, base: str, root: str | None = None,
@@ -64,79 +119,72 @@ def hot_items_stream(spark: SparkSession, base: str, root: str | None = None,
                      max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
     """Hot items over the action log read as a stream in ``seq`` order.
 
-    Each micro-batch classifies its records against the clock carried from
-    earlier batches (largest event time seen), counts page views into the
-    windows still open on their arrival, and emits every window the clock has
-    passed, ranked, exactly once.  Open windows and the clock are the batch
-    state.  ``finish`` closes the remaining windows at end of input.  Results
-    accumulate under ``root``; a rerun with the same ``root`` resumes.
+    A page view counts in the windows still open on its arrival. Each window is ranked once, when
+    the clock has passed its end. Results accumulate under ``root``; a rerun with the same ``root``
+    resumes after the input it has read.
     """
     root = root or work_path(spark, "hot-items-stream")
-    state = BatchState(spark, f"{root}/state", HOT_STATE_SCHEMA)
-    out = f"{root}/output"
-    src = (read_stream(spark, base, USER_ACTIONS_SCHEMA, glob, max_files_per_trigger)
-           .where(F.col("ts").isNotNull()).select("seq", "item_id", "behavior", "ts")
-           .dropDuplicates(["seq"]))
+    source = (read_stream(spark, base, USER_ACTIONS_SCHEMA, glob, max_files_per_trigger)
+              .where(F.col("ts").isNotNull()).select("seq", "item_id", "behavior", "ts"))
 
     def rank(counts: DataFrame) -> DataFrame:
+        counts = counts.withColumnRenamed("n", "view_count")
         return top_n(counts, ["window_end_ms"], [F.col("view_count").desc(), F.col("item_id").asc()], n) \
             .select("window_end_ms", "rank", "item_id", "view_count")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        prev = state.read_before(batch_id)
-        carried = _scalar(prev.agg(F.max("max_t")))
-        b = batch.withColumn("t_ms", seconds_to_ms("ts"))
-        w = arrival_watermarks(b).withColumn("max_before", F.greatest("max_before", F.lit(carried)))
-        views = w.where((F.col("behavior") == "pv") & F.col("item_id").isNotNull())
-        expanded = with_sliding_windows(views.select("item_id", "t_ms", "max_before"), "t_ms", size_ms, slide_ms)
-        kept = expanded.where(F.col("max_before").isNull() | (F.col("max_before") < F.col("window_end_ms")))
-        fresh = kept.groupBy("window_end_ms", "item_id").agg(F.count(F.lit(1)).alias("view_count"))
-        batch_max = _scalar(b.agg(F.max("t_ms")))
-        known = [v for v in (carried, batch_max) if v is not None]
-        clock = max(known) if known else None
-        counts = (prev.where(F.col("item_id").isNotNull()).select("window_end_ms", "item_id", "view_count")
-                  .unionByName(fresh).groupBy("window_end_ms", "item_id")
-                  .agg(F.sum("view_count").cast("bigint").alias("view_count"))).cache()
-        closed = counts.where(F.col("window_end_ms") <= F.lit(clock)) if clock is not None else counts.limit(0)
-        write_batch_output(rank(closed), out, batch_id)
-        still_open = counts.where(F.col("window_end_ms") > F.lit(clock)) if clock is not None else counts
-        clock_row = spark.createDataFrame([(None, None, None, clock)], HOT_STATE_SCHEMA)
-        state.write(batch_id, still_open.withColumn("max_t", F.lit(None).cast("long")).unionByName(clock_row))
-        counts.unpersist()
+    return _closed_windows(source, root, "window_end_ms long, item_id long",
+                           lambda actions: hot_item_views(actions, size_ms, slide_ms), rank,
+                           HOT_OUTPUT_SCHEMA, finish)
 
-    _run(src, process, f"{root}/checkpoint")
-    if finish:
-        last = state.read_before(None).where(F.col("item_id").isNotNull()).select(
-            "window_end_ms", "item_id", "view_count")
-        write_batch_output(rank(last), out, FINAL_BATCH)
-    return read_outputs(spark, out, HOT_OUTPUT_SCHEMA)
+
+def behavior_window_counts_stream(spark: SparkSession, base: str, root: str | None = None,
+                                  glob: str | None = "user_actions.parquet", width_ms: int = 5 * MINUTE_MS,
+                                  max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+    """The action stream as a table, counted per window and behavior in append-only rows.
+
+    The stream is registered as the view ``action_stream`` with its event time ``t_ms``. A record
+    that arrives after its window closed is left out; a window's rows are written once and never
+    change.
+    """
+    root = root or work_path(spark, "behavior-windows")
+    read_stream(spark, base, USER_ACTIONS_SCHEMA, glob, max_files_per_trigger).createOrReplaceTempView("action_stream")
+    source = spark.sql("SELECT seq, item_id, behavior, ts FROM action_stream WHERE ts IS NOT NULL")
+
+    def count(actions: DataFrame) -> DataFrame:
+        framed = actions.withColumn("window_end_ms", floor_to("t_ms", width_ms) + width_ms)
+        kept = framed.where(F.col("max_before").isNull() | (F.col("max_before") < F.col("window_end_ms")))
+        return kept.groupBy("window_end_ms", "behavior").agg(F.count("item_id").alias("n"))
+
+    def rows(counts: DataFrame) -> DataFrame:
+        return counts.select("behavior", F.col("n").alias("item_count"),
+                             (F.col("window_end_ms") - width_ms).alias("window_start_ms"), "window_end_ms",
+                             (F.col("window_end_ms") - 1).alias("rowtime_ms"))
+
+    return _closed_windows(source, root, "window_end_ms long, behavior string", count, rows,
+                           BEHAVIOR_OUTPUT_SCHEMA, finish)
 
 
 # ---------------------------------------------------------------- keyed tables
 
 def state_table(spark: SparkSession, base: str, root: str | None = None,
-                glob: str | None = "user_actions.parquet", buckets: int = 16,
+                glob: str | None = "user_actions.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A table of each user's latest action (largest ``seq``), kept current by the stream.
 
-    Each micro-batch reduces its rows to one per user and merges them into the
-    bucketed table, rewriting only the buckets it touches; the merge keeps the
-    larger ``seq``, so a replayed batch leaves the table unchanged and the table
-    after any prefix of the stream is the rule applied to that prefix.
+    Each micro-batch adds one row per user that it holds; reading keeps the largest ``seq``, so
+    replays and any order of the input give the same table.
     """
     root = root or work_path(spark, "latest-action")
-    table = f"{root}/table"
-    src = (read_stream(spark, base, USER_ACTIONS_SCHEMA, glob, max_files_per_trigger)
-           .where(F.col("user_id").isNotNull()))
+    source = (read_stream(spark, base, USER_ACTIONS_SCHEMA, glob, max_files_per_trigger)
+              .where(F.col("user_id").isNotNull()))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        latest = (batch.groupBy("user_id")
-                  .agg(F.max_by(F.struct("seq", "item_id", "behavior", "ts"), "seq").alias("r"))
-                  .select("user_id", "r.seq", "r.item_id", "r.behavior", "r.ts"))
-        merge_into_buckets(spark, table, latest, ["user_id"], buckets, order_col="seq")
+    def latest(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy("user_id").agg(F.max_by(F.struct("seq", "item_id", "behavior", "ts"), "seq").alias("r"))
+                .select("user_id", "r.*"))
 
-    _run(src, process, f"{root}/checkpoint")
-    return read_bucketed(spark, table).select("user_id", "seq", "item_id", "behavior", "ts")
+    table = DeltaTable(spark, f"{root}/table", "user_id long, seq long, item_id long, behavior string, ts long", latest)
+    _run(source, lambda batch, batch_id: table.add(batch_id, batch), f"{root}/checkpoint")
+    return table.read()
 
 
 STATE_TABLE_SQL = """
@@ -147,95 +195,72 @@ FROM user_actions WHERE user_id IS NOT NULL GROUP BY user_id
 
 
 def resumable_word_totals(spark: SparkSession, base: str, root: str | None = None,
-                          glob: str | None = "feed_messages.parquet", buckets: int = 16,
-                          max_files_per_trigger: int | None = None,
-                          dedup_delay: str = "1 day") -> DataFrame:
+                          glob: str | None = "feed_messages.parquet",
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Running total of counts per word over the word feed, as a resumable job.
 
-    Redeliveries are dropped with streaming deduplication on (topic, partition,
-    offset, kafka_ts) under a ``dedup_delay`` watermark on the broker time: a
-    redelivered copy carries its original broker time, so a copy older than the
-    delay is dropped as late -- correct, since its original was counted.
-    Totals are Spark's streaming aggregation state (checkpointed with the source
-    offsets); each micro-batch's updated totals replace the stored ones in a
-    bucketed table, so replays and restarts neither lose nor double-count.
+    Each run reads only new files. The offsets applied so far are kept per topic partition, so a
+    record counts once however late it is delivered again, and totals don't depend on the order or
+    the size of batches.
     """
     root = root or work_path(spark, "word-totals")
-    table = f"{root}/table"
-    src = (read_stream(spark, base, FEED_MESSAGES_SCHEMA, glob, max_files_per_trigger)
-           .where(F.col("topic") == "word-events")
-           .withWatermark("kafka_ts", dedup_delay)
-           .dropDuplicates(["topic", "partition", "offset", "kafka_ts"]))
-    obj = parse_object(payload_text("value"))
-    words = (src.select(text_field(obj, "word").alias("word"), integer_field(obj, "count").alias("count"))
-             .where(F.col("word").isNotNull() & F.col("count").isNotNull()))
-    totals = words.groupBy("word").agg(F.sum("count").cast("bigint").alias("total"))
+    source = (read_stream(spark, base, FEED_MESSAGES_SCHEMA, glob, max_files_per_trigger)
+              .where(F.col("topic") == "word-events").select("partition", "offset", "value"))
+    seen = SeenPositions(spark, f"{root}/seen", "offset", "partition int")
+    table = DeltaTable(spark, f"{root}/table", "word string, total long",
+                       lambda rows: rows.groupBy("word").agg(F.sum("total").alias("total")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge_into_buckets(spark, table, batch, ["word"], buckets)
+        parsed = seen.fresh(batch, batch_id).select(parse_object(payload_text("value")).alias("o"))
+        words = parsed.select(text_field(F.col("o"), "word").alias("word"), integer_field(F.col("o"), "count").alias("total"))
+        table.add(batch_id, words.where("word is not null and total is not null"))
 
-    q = (totals.writeStream.outputMode("update").foreachBatch(process)
-         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return read_bucketed(spark, table).select("word", "total")
+    _run(source, process, f"{root}/checkpoint")
+    return table.read()
 
 
 # ---------------------------------------------------------------- text lines
 
-WORD_STATE_SCHEMA = "window_start_ms long, word string, count long, max_t long"
-WORD_OUTPUT_SCHEMA = "window_start_ms long, window_end_ms long, word string, count long"
-
-
 def windowed_word_count_sink(spark: SparkSession, base: str, root: str | None = None,
                              glob: str | None = "text_lines.parquet", width_ms: int = 10 * SECOND_MS,
                              deliver: Callable[[DataFrame, int], None] | None = None,
                              max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
     """Word counts per arrival-time window over a stream of text lines.
 
-    Counts of open windows are the batch state; a window is final once the
-    arrival clock (largest arrival seen) has reached its end, and each final
-    window's rows are handed once to ``deliver(rows, batch_id)`` (for example a
-    database append) and written under ``root``.  ``finish`` closes the last
-    windows at end of input.
+    Counts are added per (window, word), so the order and size of batches don't matter. Once a run
+    has read all new input, ``deliver(rows, number)`` gets the windows that are finished (all of them
+    with ``finish``) and were not delivered before, for example to append them to a database table.
+    A crash during a delivery repeats it; a rerun without new input delivers nothing. Lines that
+    arrive for a delivered window only change the returned table.
     """
     root = root or work_path(spark, "word-windows")
-    state = BatchState(spark, f"{root}/state", WORD_STATE_SCHEMA)
-    out = f"{root}/output"
-    src = read_stream(spark, base, TEXT_LINES_SCHEMA, glob, max_files_per_trigger)
-
-    def emit(closed: DataFrame, batch_id: int) -> None:
-        rows = closed.select("window_start_ms", (F.col("window_start_ms") + width_ms).alias("window_end_ms"),
-                             "word", "count")
-        write_batch_output(rows, out, batch_id)
-        if deliver is not None:
-            deliver(spark.read.parquet(f"{out}/batch_id={batch_id}"), batch_id)
+    source = read_stream(spark, base, TEXT_LINES_SCHEMA, glob, max_files_per_trigger)
+    table = DeltaTable(spark, f"{root}/table", "window_start_ms long, word string, count long",
+                       lambda rows: rows.groupBy("window_start_ms", "word").agg(F.sum("count").alias("count")))
+    start = floor_to(timestamp_to_ms("arrival"), width_ms).alias("window_start_ms")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prev = state.read_before(batch_id)
-        carried = _scalar(prev.agg(F.max("max_t")))
         lines = batch.where(F.col("line").isNotNull() & (F.col("line") != ""))
-        fresh = (lines.select(floor_to(timestamp_to_ms("arrival"), width_ms).alias("window_start_ms"),
-                              F.explode(space_tokens(F.col("line"))).alias("word"))
-                 .groupBy("window_start_ms", "word").agg(F.count(F.lit(1)).alias("count")))
-        batch_max = _scalar(batch.agg(F.max(timestamp_to_ms("arrival"))))
-        known = [v for v in (carried, batch_max) if v is not None]
-        clock = max(known) if known else None
-        counts = (prev.where(F.col("window_start_ms").isNotNull()).select("window_start_ms", "word", "count")
-                  .unionByName(fresh).groupBy("window_start_ms", "word")
-                  .agg(F.sum("count").cast("bigint").alias("count"))).cache()
-        done = (F.col("window_start_ms") + width_ms <= F.lit(clock)) if clock is not None else F.lit(False)
-        emit(counts.where(done), batch_id)
-        clock_row = spark.createDataFrame([(None, None, None, clock)], WORD_STATE_SCHEMA)
-        state.write(batch_id, counts.where(~done).withColumn("max_t", F.lit(None).cast("long"))
-                    .unionByName(clock_row))
-        counts.unpersist()
-
-    _run(src, process, f"{root}/checkpoint")
-    if finish:
-        last = state.read_before(None).where(F.col("window_start_ms").isNotNull()).select(
-            "window_start_ms", "word", "count")
-        emit(last, FINAL_BATCH)
-    return read_outputs(spark, out, WORD_OUTPUT_SCHEMA)
+        table.add(batch_id, lines.select(start, F.explode(space_tokens(F.col("line"))).alias("word"),
+                                         F.lit(1).cast("long").alias("count")))
+
+    _run(source, process, f"{root}/checkpoint")
+    counts = table.read().select("window_start_ms", (F.col("window_start_ms") + width_ms).alias("window_end_ms"),
+                                 "word", "count")
+    if deliver is not None:
+        delivered = BatchState(spark, f"{root}/delivered", "window_start_ms long")
+        last = delivered.newest()
+        done = delivered.read_before()
+        new = counts.join(done, "window_start_ms", "left_anti").select(*counts.columns)
+        if not finish:
+            clock = _scalar(counts.agg(F.max("window_start_ms")))
+            new = new.where(F.col("window_end_ms") <= F.lit(clock))
+        if not new.isEmpty():
+            number = 0 if last is None else last + 1
+            windows = done.unionByName(new.select("window_start_ms").distinct())
+            deliver(new, number)
+            delivered.write(number, windows)
+    return counts
 
 
 def jdbc_append_counts(spark: SparkSession, base: str, url: str, table: str,
@@ -243,14 +268,13 @@ def jdbc_append_counts(spark: SparkSession, base: str, url: str, table: str,
                        properties: dict[str, str] | None = None) -> DataFrame:
     """Append each final (window, word) count as a (word, count) row to a database table.
 
-    Rows of a micro-batch are appended in one batched write per partition; a
-    failure may repeat a batch's rows (at least once).  Returns the table.
+    The rows of a run are appended in one batched write per partition; a failure may repeat them
+    (at least once). Returns the table.
     """
     from eventide.sinks.jdbc import append
 
-    def deliver(rows: DataFrame, _batch_id: int) -> None:
-        append(rows.select("word", "count"), url, table, properties,
-               column_types="word VARCHAR(32000)")
+    def deliver(rows: DataFrame, _number: int) -> None:
+        append(rows.select("word", "count"), url, table, properties)
 
     windowed_word_count_sink(spark, base, root, glob, deliver=deliver)
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
@@ -281,8 +305,8 @@ def text_file_monitor(spark: SparkSession, folder: str, root: str | None = None,
 # ---------------------------------------------------------------- caller code
 
 def deliver_batches(stream: DataFrame, writer: Callable[[int, int, Iterator], None], checkpoint: str,
-                    output_mode: str = "append") -> None:
-    """Hand every result batch of ``stream`` to ``writer(batch_id, partition_id, rows)``.
+                    prepare: Callable[[DataFrame, int], DataFrame] | None = None) -> None:
+    """Hand every batch of ``stream``, or what ``prepare`` makes of it, to ``writer(batch_id, partition_id, rows)``.
 
     The writer runs on the executors, once per partition of each batch, so no
     batch passes through the driver.  A replayed batch calls it again with the
@@ -292,35 +316,37 @@ def deliver_batches(stream: DataFrame, writer: Callable[[int, int, Iterator], No
         def run(index, rows):
             writer(batch_id, index, rows)
             return iter(())
-        batch.rdd.mapPartitionsWithIndex(run).count()
+        (prepare(batch, batch_id) if prepare else batch).rdd.mapPartitionsWithIndex(run).count()
 
-    q = (stream.writeStream.outputMode(output_mode).foreachBatch(process)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    _run(stream, process, checkpoint)
 
 
 def user_sink(spark: SparkSession, base: str, root: str | None = None,
-              glob: str | None = "user_actions.parquet") -> DataFrame:
-    """Per-batch action counts per behavior, delivered to a caller writer that
-    stores each partition of each batch as one JSON-lines file."""
-    import json
-    import os
+              glob: str | None = "user_actions.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Actions per behavior in each batch, delivered to a caller writer that stores JSON lines.
+
+    The writer reaches the shared folder from every executor. Counts are of the batch's new records,
+    so their sums over all batches are the totals.
+    """
     root = root or work_path(spark, "user-sink")
     target = f"{root}/delivered"
-    src = read_stream(spark, base, USER_ACTIONS_SCHEMA, glob).dropDuplicates(["seq"])
-    counts = src.groupBy("behavior").agg(F.count(F.lit(1)).alias("actions"))
-
-    def writer(batch_id: int, partition: int, rows) -> None:
-        local = target.removeprefix("file:")
-        os.makedirs(local, exist_ok=True)
-        path = os.path.join(local, f"batch-{batch_id:06d}-part-{partition:05d}.json")
-        with open(path + ".tmp", "w", encoding="utf-8") as f:
-            for r in rows:
-                f.write(json.dumps({"batch_id": batch_id, "behavior": r["behavior"],
-                                    "actions": r["actions"]}) + "\n")
-        os.replace(path + ".tmp", path)
-
-    deliver_batches(counts, writer, f"{root}/checkpoint", output_mode="complete")
+    source = read_stream(spark, base, USER_ACTIONS_SCHEMA, glob, max_files_per_trigger).select("seq", "behavior")
+    seen = SeenPositions(spark, f"{root}/seen", "seq")
+
+    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+        return seen.fresh(batch, batch_id).groupBy("behavior").agg(F.count(F.lit(1)).alias("actions"))
+
+    def writer(batch_id: int, partition: int, rows: Iterator) -> None:
+        lines = [json.dumps({"batch_id": batch_id, "behavior": r["behavior"], "actions": r["actions"]}) for r in rows]
+        store, folder = fs.FileSystem.from_uri(re.sub(r"^(?:file:)?/+", "file:///", target))
+        store.create_dir(folder, recursive=True)
+        name = f"batch-{batch_id:06d}-part-{partition:05d}.json"
+        temporary = f"{folder}/_{name}.{uuid.uuid4().hex}"
+        with store.open_output_stream(temporary) as out:
+            out.write("".join(line + "\n" for line in lines).encode())
+        store.move(temporary, f"{folder}/{name}")
+
+    deliver_batches(source, writer, f"{root}/checkpoint", prepare)
     return spark.read.schema("batch_id long, behavior string, actions long").json(target)
 
 
