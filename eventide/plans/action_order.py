@@ -11,7 +11,7 @@ task.  ``rows_per_chunk`` bounds the rows a chunk holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import HOUR_MS, MINUTE_MS, floor_to, seconds_to_ms
@@ -124,6 +124,17 @@ def classify_lateness(df: DataFrame, window_start: str, width_ms: int, lateness_
     return df.withColumn("lateness", cls)
 
 
+def _classified_actions(actions: DataFrame, width_ms: int, lateness_ms: int, rows_per_chunk: int) -> DataFrame:
+    """Distinct actions of a user on an item, with their window and their lateness on arrival."""
+    a = distinct_actions(
+        actions.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("ts").isNotNull())
+        .select("seq", "user_id", "item_id", "ts"))
+    w = arrival_watermarks(a.withColumn("t_ms", seconds_to_ms("ts")), rows_per_chunk=rows_per_chunk)
+    w = (w.withColumn("watermark_ms", F.col("max_before") - 1)
+          .withColumn("window_start_ms", floor_to(F.col("t_ms"), width_ms)))
+    return classify_lateness(w, "window_start_ms", width_ms, lateness_ms)
+
+
 def late_window_audit(spark: SparkSession, base: str, side_path: str | None = None,
                       width_ms: int = 30 * MINUTE_MS, lateness_ms: int = HOUR_MS,
                       rows_per_chunk: int = ROWS_PER_CHUNK, side_output: bool = True) -> DataFrame:
@@ -135,15 +146,7 @@ def late_window_audit(spark: SparkSession, base: str, side_path: str | None = No
     ``seq`` to ``side_path`` (a fresh folder in the shared checkpoint folder when
     none is given); ``side_output=False`` skips the side table.
     """
-    a = distinct_actions(
-        user_actions(spark, base)
-        .where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("ts").isNotNull())
-        .select("seq", "user_id", "item_id", "ts"))
-    a = a.withColumn("t_ms", seconds_to_ms("ts"))
-    w = arrival_watermarks(a, rows_per_chunk=rows_per_chunk)
-    w = (w.withColumn("watermark_ms", F.col("max_before") - 1)
-          .withColumn("window_start_ms", floor_to(F.col("t_ms"), width_ms)))
-    classified = classify_lateness(w, "window_start_ms", width_ms, lateness_ms)
+    classified = _classified_actions(user_actions(spark, base), width_ms, lateness_ms, rows_per_chunk)
     if side_output:
         side_path = side_path or work_path(spark, "too-late-actions")
         (classified.where(F.col("lateness") == "too_late")
@@ -156,6 +159,50 @@ def late_window_audit(spark: SparkSession, base: str, side_path: str | None = No
                    .withColumn("total", F.col("on_time") + F.col("late")))
 
 
+FIRST_TS, END_TS = 946684800, 4102444800  # the years 2000 to 2099
+
+
+def late_window_revisions(spark: SparkSession, base: str, side_path: str | None = None,
+                          width_ms: int = 30 * MINUTE_MS, lateness_ms: int = HOUR_MS,
+                          rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Every result that a 30-minute window gives: the first one, and one more for each late record.
+
+    On-time records give revision 1 together. Each late record then adds one to the count, in
+    ``seq`` order. Records that come too late go to ``side_path`` with their ``seq``. Times outside
+    the years 2000 to 2099 are no event times and don't move the clock.
+    """
+    used = user_actions(spark, base).where((F.col("ts") >= FIRST_TS) & (F.col("ts") < END_TS))
+    classified = _classified_actions(used, width_ms, lateness_ms, rows_per_chunk)
+    (classified.where(F.col("lateness") == "too_late").select("seq", "user_id", "item_id", "ts", "window_start_ms")
+     .write.parquet(side_path or work_path(spark, "too-late-actions")))
+    key = ["user_id", "item_id", "window_start_ms"]
+    first = classified.where(F.col("lateness") == "on_time").groupBy(*key).agg(F.count(F.lit(1)).alias("on_time"))
+    late = classified.where(F.col("lateness") == "late").select(*key, "seq").withColumn(
+        "nth", F.row_number().over(Window.partitionBy(*key).orderBy("seq")).cast("long"))
+    revised = late.join(first, key, "left").select(
+        *key, (F.col("nth") + F.when(F.col("on_time").isNull(), 0).otherwise(1)).alias("revision"),
+        F.col("seq").alias("late_seq"), (F.col("nth") + F.coalesce("on_time", F.lit(0))).alias("count"))
+    return first.select(*key, F.lit(1).cast("long").alias("revision"), F.lit(None).cast("long").alias("late_seq"),
+                        F.col("on_time").alias("count")).unionByName(revised)
+
+
+LATE_WINDOW_REVISIONS_SQL = """
+WITH a AS (SELECT DISTINCT seq, user_id, item_id, ts * 1000 AS t_ms FROM user_actions
+           WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts >= 946684800 AND ts < 4102444800),
+w AS (SELECT *, max(t_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1 AS wm,
+             t_ms - t_ms % 1800000 AS window_start_ms FROM a),
+c AS (SELECT *, wm IS NOT NULL AND wm >= window_start_ms + 1799999 AS late FROM w
+      WHERE wm IS NULL OR wm < window_start_ms + 1799999 + 3600000),
+r AS (SELECT user_id, item_id, window_start_ms, late, CASE WHEN late THEN seq END AS late_seq, count(*) AS n
+      FROM c GROUP BY ALL)
+SELECT user_id, item_id, window_start_ms,
+       row_number() OVER (PARTITION BY user_id, item_id, window_start_ms ORDER BY late_seq NULLS FIRST) AS revision,
+       late_seq,
+       CAST(sum(n) OVER (PARTITION BY user_id, item_id, window_start_ms ORDER BY late_seq NULLS FIRST) AS BIGINT) AS count
+FROM r
+"""
+
+
 LATE_WINDOW_AUDIT_SQL = """
 WITH a AS (SELECT DISTINCT seq, user_id, item_id, ts * 1000 AS t_ms FROM user_actions
            WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL),

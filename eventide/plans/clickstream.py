@@ -24,6 +24,7 @@ from eventide.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor
 from eventide.operators import ordered
 from eventide.operators.ranking import ranking_report, top_n
 from eventide.operators.windows import sliding_counts
+from eventide.session import work_path
 from eventide.sources.tables import user_actions
 
 BEHAVIORS = ("pv", "cart", "fav", "buy")
@@ -292,22 +293,33 @@ QUALIFY est_views >= 0.01 * sum(est_views) OVER (PARTITION BY day_start_ms)
 
 # ---------------------------------------------------------------- per-record jobs
 
-def side_output_tags(spark: SparkSession, base: str) -> DataFrame:
+TAGS = ("user_mod_5", "key_has_23")
+
+
+def side_output_tags(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Records copied to tagged side outputs; a record can carry both tags.
 
+    ``output`` gets a folder ``main`` with every record and a folder per tag, and
+    is a fresh one in the shared checkpoint folder when none is given.
+
     ``user_mod_5``: ``user_id % 10 = 5``.  ``key_has_23``: the decimal user id
     followed directly by the decimal item id contains ``23``.
     """
-    a = distinct_actions(user_actions(spark, base).select("seq", "user_id", "item_id"))
-    return tag_records(a).select("seq", "user_id", "item_id", "tag")
+    output = output or work_path(spark, "tagged-actions")
+    distinct_actions(user_actions(spark, base)).write.parquet(f"{output}/main")
+    main = spark.read.parquet(f"{output}/main").select("seq", "user_id", "item_id")
+    for tag in TAGS:
+        tag_records(main).where(F.col("tag") == tag).drop("tag").write.parquet(f"{output}/tags/tag={tag}")
+    return (spark.read.schema("seq long, user_id long, item_id long, tag string").parquet(f"{output}/tags")
+            .select("seq", "user_id", "item_id", "tag"))
 
 
 def tag_records(a: DataFrame) -> DataFrame:
     """One row per (record, matching tag); records with no tag give no row."""
     joined_key = F.concat(F.col("user_id").cast("string"), F.col("item_id").cast("string"))
     tags = F.array_compact(F.array(
-        F.when(F.col("user_id") % 10 == 5, F.lit("user_mod_5")),
-        F.when(joined_key.contains("23"), F.lit("key_has_23"))))
+        F.when(F.col("user_id") % 10 == 5, F.lit(TAGS[0])),
+        F.when(joined_key.contains("23"), F.lit(TAGS[1]))))
     return a.withColumn("tag", F.explode(tags))
 
 

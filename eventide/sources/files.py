@@ -48,11 +48,6 @@ def declare_csv_directory(spark: SparkSession, name: str, folder: str, schema_dd
     return spark.table(name)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files under ``path``, as ``line``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
-
-
 def read_csv_stream(spark: SparkSession, folder: str, schema: str, header: bool = False,
                     max_files_per_trigger: int | None = None, sep: str = ",") -> DataFrame:
     """Delimited text files in ``folder`` replayed as a typed stream, file by file."""

@@ -27,6 +27,7 @@ from eventide.operators.windows import with_sliding_windows
 from eventide.plans.action_order import arrival_watermarks
 from eventide.plans.text import space_tokens
 from eventide.session import work_path
+from eventide.sources.files import read_csv_stream
 from eventide.sources.tables import FEED_MESSAGES_SCHEMA, TEXT_LINES_SCHEMA, USER_ACTIONS_SCHEMA
 from eventide.streaming.microbatch import (BatchState, DeltaTable, SeenPositions, read_outputs,
                                            write_batch_output)
@@ -45,7 +46,7 @@ def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
     return reader.parquet(folder)
 
 
-def _run(df: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_batches(df: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     q = (df.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
            .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -106,7 +107,7 @@ def _closed_windows(source: DataFrame, root: str, keys: str, count: Callable[[Da
                     .unionByName(clock_row))
         counts.unpersist()
 
-    _run(source, process, f"{root}/checkpoint")
+    run_batches(source, process, f"{root}/checkpoint")
     if finish:
         left = state.read_before(None).where("window_end_ms is not null").select(*names, "n")
         write_batch_output(output(left), out, FINAL_BATCH)
@@ -183,7 +184,7 @@ def state_table(spark: SparkSession, base: str, root: str | None = None,
                 .select("user_id", "r.*"))
 
     table = DeltaTable(spark, f"{root}/table", "user_id long, seq long, item_id long, behavior string, ts long", latest)
-    _run(source, lambda batch, batch_id: table.add(batch_id, batch), f"{root}/checkpoint")
+    run_batches(source, lambda batch, batch_id: table.add(batch_id, batch), f"{root}/checkpoint")
     return table.read()
 
 
@@ -215,7 +216,7 @@ def resumable_word_totals(spark: SparkSession, base: str, root: str | None = Non
         words = parsed.select(text_field(F.col("o"), "word").alias("word"), integer_field(F.col("o"), "count").alias("total"))
         table.add(batch_id, words.where("word is not null and total is not null"))
 
-    _run(source, process, f"{root}/checkpoint")
+    run_batches(source, process, f"{root}/checkpoint")
     return table.read()
 
 
@@ -244,7 +245,7 @@ def windowed_word_count_sink(spark: SparkSession, base: str, root: str | None =
         table.add(batch_id, lines.select(start, F.explode(space_tokens(F.col("line"))).alias("word"),
                                          F.lit(1).cast("long").alias("count")))
 
-    _run(source, process, f"{root}/checkpoint")
+    run_batches(source, process, f"{root}/checkpoint")
     counts = table.read().select("window_start_ms", (F.col("window_start_ms") + width_ms).alias("window_end_ms"),
                                  "word", "count")
     if deliver is not None:
@@ -302,6 +303,26 @@ def text_file_monitor(spark: SparkSession, folder: str, root: str | None = None,
     return spark.read.parquet(f"{root}/lines")
 
 
+def csv_event_stream(spark: SparkSession, folder: str, root: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """The action log replayed from comma-separated files as a typed stream with event times.
+
+    Every line of every file becomes one row, once: a rerun with the same ``root`` reads only files
+    that came since. An empty field is null.
+    """
+    root = root or work_path(spark, "csv-events")
+    fields = "user_id long, item_id long, category_id int, behavior string, ts long"
+    lines = read_csv_stream(spark, folder, fields, max_files_per_trigger=max_files_per_trigger)
+    (lines.withColumn("event_ms", seconds_to_ms("ts")).writeStream.format("parquet").option("path", f"{root}/rows")
+     .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(f"{fields}, event_ms long").parquet(f"{root}/rows")
+
+
+CSV_EVENT_STREAM_SQL = """
+SELECT user_id, item_id, category_id, nullif(behavior, '') AS behavior, ts, ts * 1000 AS event_ms FROM user_actions
+"""
+
+
 # ---------------------------------------------------------------- caller code
 
 def deliver_batches(stream: DataFrame, writer: Callable[[int, int, Iterator], None], checkpoint: str,
@@ -318,7 +339,7 @@ def deliver_batches(stream: DataFrame, writer: Callable[[int, int, Iterator], No
             return iter(())
         (prepare(batch, batch_id) if prepare else batch).rdd.mapPartitionsWithIndex(run).count()
 
-    _run(stream, process, checkpoint)
+    run_batches(stream, process, checkpoint)
 
 
 def user_sink(spark: SparkSession, base: str, root: str | None = None,

@@ -1,102 +1,130 @@
 """Keyed state with event-time timers for caller code.
 
-``buffer_until_timer`` buffers each key's rows in list state (Spark's state
-store, RocksDB-backed, so a key's buffer is not held in Python memory between
-batches), registers an event-time timer per key, and when the watermark passes
-the timer hands the buffered rows -- as an iterator -- to caller code, then
-clears the key.  ``user_timer_process`` uses it for the hot-items ranking:
-keyed by window end, ranking fires once the window has closed.
+``sum_until_timer`` keeps one running count per key and item in map state, registers an event-time
+timer per key, and when the watermark passes the timer hands the counts to caller code and clears
+the key. State grows with distinct items, not with rows. ``user_timer_process`` uses it to rank hot
+items: a window's timer is its end.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from eventide.functions.time import MINUTE_MS, seconds_to_ms
-from eventide.operators.windows import with_sliding_windows
+from eventide.functions.time import MINUTE_MS
 from eventide.session import work_path
 from eventide.sources.tables import USER_ACTIONS_SCHEMA
+from eventide.streaming.jobs import HOT_OUTPUT_SCHEMA, actions_in_order, hot_item_views, read_stream, run_batches
+from eventide.streaming.microbatch import BatchState, SeenPositions, write_batch_output
 
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+VIEWS_SCHEMA = "window_end_ms long, item_id long, n long, clock timestamp"
+#: A clock that is past every window, in the shortened time of the timers.
+END_OF_INPUT = 9_000_000_000_000
+NO_WINDOW = -1
 
-class BufferUntilTimer(StatefulProcessor):
-    """Buffer rows per key; on the key's timer hand them to ``fire(key, rows)``."""
+Fire = Callable[[int, Iterator[tuple[int, int]]], pd.DataFrame]
 
-    def __init__(self, buffer_schema: str, columns: list[str], timer_of: Callable[[tuple], int],
-                 fire: Callable[[tuple, Iterable[tuple]], pd.DataFrame]):
-        self.buffer_schema, self.columns = buffer_schema, columns
-        self.timer_of, self.fire = timer_of, fire
+
+class SumUntilTimer(StatefulProcessor):
+    """Adds up ``n`` per item; on the key's timer hands ``(item, sum)`` pairs to ``fire``."""
+
+    def __init__(self, fire: Fire):
+        self.fire = fire
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.buffer = handle.getListState("buffer", self.buffer_schema)
+        self.sums = handle.getMapState("sums", "item long", "n long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        for pdf in rows:
-            self.buffer.appendList(list(pdf[self.columns].itertuples(index=False, name=None)))
-        self.handle.registerTimer(self.timer_of(key))
+        if key[0] == NO_WINDOW:  # the end of the input only moves the clock
+            for _ in rows:
+                pass
+            return iter([])
+        for frame in rows:
+            for item, n in frame.groupby("item_id")["n"].sum().items():
+                held = self.sums.getValue((item,))
+                self.sums.updateValue((item,), (int(n) + (held[0] if held else 0),))
+        self.handle.registerTimer(int(key[0]) // 1000)
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        out = self.fire(key, self.buffer.get())
-        self.buffer.clear()
-        yield out
+        ranked = self.fire(int(key[0]), ((int(item[0]), int(n[0])) for item, n in self.sums.iterator()))
+        self.sums.clear()
+        yield ranked
 
     def close(self) -> None:
         pass
 
 
-def buffer_until_timer(df: DataFrame, key: str, event_time: str, delay: str, columns: list[str],
-                       buffer_schema: str, timer_of: Callable[[tuple], int],
-                       fire: Callable[[tuple, Iterable[tuple]], pd.DataFrame], output_schema: str) -> DataFrame:
-    """Group a stream by ``key`` and run ``fire`` on each key's buffered rows at its timer."""
-    processor = BufferUntilTimer(buffer_schema, columns, timer_of, fire)
-    return (df.withWatermark(event_time, delay).groupBy(key)
-              .transformWithStateInPandas(statefulProcessor=processor, outputStructType=output_schema,
-                                          outputMode="Append", timeMode="EventTime"))
-
-
-def top_items(n: int) -> Callable[[tuple, Iterable[tuple]], pd.DataFrame]:
-    """Caller code: rank a window's buffered (item_id,) rows by count, then item."""
-    def fire(key: tuple, rows: Iterable[tuple]) -> pd.DataFrame:
-        counts = Counter(r[0] for r in rows)
-        best = heapq.nsmallest(n, counts.items(), key=lambda kv: (-kv[1], kv[0]))
-        return pd.DataFrame({"window_end_ms": [int(key[0])] * len(best),
-                             "rank": list(range(1, len(best) + 1)),
-                             "item_id": [int(k) for k, _ in best], "view_count": [int(c) for _, c in best]})
+def sum_until_timer(views: DataFrame, fire: Fire, output_schema: str) -> DataFrame:
+    """Runs ``fire`` on each window's sums once the stream's ``clock`` has passed the window's end.
+
+    ``views`` has ``window_end_ms, item_id, n, clock``. Timers and clock use thousandths of event
+    time, which keeps times far in the future inside the range of Python's timestamps.
+    """
+    return (views.withWatermark("clock", "1 millisecond").groupBy("window_end_ms")
+            .transformWithStateInPandas(statefulProcessor=SumUntilTimer(fire), outputStructType=output_schema,
+                                        outputMode="Append", timeMode="EventTime"))
+
+
+def top_items(n: int) -> Fire:
+    """Caller code: the ``n`` items with most views; among equals, the smaller item first."""
+    def fire(window_end_ms: int, sums: Iterator[tuple[int, int]]) -> pd.DataFrame:
+        best = heapq.nsmallest(n, sums, key=lambda pair: (-pair[1], pair[0]))
+        return pd.DataFrame({"window_end_ms": [window_end_ms] * len(best), "rank": range(1, len(best) + 1),
+                             "item_id": [item for item, _ in best], "view_count": [views for _, views in best]},
+                            dtype="int64")
     return fire
 
 
 def user_timer_process(spark: SparkSession, base: str, root: str | None = None,
                        glob: str | None = "user_actions.parquet", size_ms: int = 20 * MINUTE_MS,
-                       slide_ms: int = 5 * MINUTE_MS, n: int = 3) -> DataFrame:
-    """Hot items ranked by a timer per window: page views are buffered per window
-    end in keyed state and ranked when the event-time watermark passes the end.
-
-    Records are the valid page views (times in years 2000 to 2099); windows still
-    open when the input ends have not fired.
+                       slide_ms: int = 5 * MINUTE_MS, n: int = 3, max_files_per_trigger: int | None = None,
+                       finish: bool = True) -> DataFrame:
+    """Hot items ranked by an event-time timer on each window's end.
+
+    The first stream reads the log in ``seq`` order, drops repeats and records that come after
+    their window closed, and stores each batch's views with the clock that it reached. The second
+    one adds them up in keyed state until the window's timer fires. ``finish`` moves the clock past
+    all windows at the end of the input.
     """
     root = root or work_path(spark, "timer-process")
-    reader = spark.readStream.schema(USER_ACTIONS_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    views = (reader.parquet(base)
-             .where((F.col("behavior") == "pv") & F.col("item_id").isNotNull()
-                    & F.col("ts").between(946684800, 4102444799))
-             .select("seq", "item_id", "ts"))
-    expanded = with_sliding_windows(views.withColumn("t_ms", seconds_to_ms("ts")), "t_ms", size_ms, slide_ms)
-    framed = expanded.select("window_end_ms", "item_id", F.timestamp_seconds("ts").alias("event_time"))
-    ranked = buffer_until_timer(framed, "window_end_ms", "event_time", "0 seconds", ["item_id"],
-                                "item_id long", lambda key: int(key[0]), top_items(n),
-                                "window_end_ms long, rank long, item_id long, view_count long")
-    q = (ranked.writeStream.format("parquet").option("path", f"{root}/ranked")
-         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.schema("window_end_ms long, rank long, item_id long, view_count long") \
-        .parquet(f"{root}/ranked")
+    source = (read_stream(spark, base, USER_ACTIONS_SCHEMA, glob, max_files_per_trigger)
+              .where(F.col("ts").isNotNull()).select("seq", "item_id", "behavior", "ts"))
+    seen, clocks = SeenPositions(spark, f"{root}/seen", "seq"), BatchState(spark, f"{root}/clock", "max_t long")
+
+    def at(clock_ms: int) -> F.Column:
+        return F.timestamp_millis(F.lit(clock_ms).cast("long"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        before = clocks.read_before(batch_id).first()
+        carried = before.max_t if before else None
+        actions = actions_in_order(batch, seen, batch_id, carried)
+        times = [t for t in (carried, actions.agg(F.max("t_ms")).first()[0]) if t is not None]
+        clock = max(times, default=0)
+        write_batch_output(hot_item_views(actions, size_ms, slide_ms).withColumn("clock", at(clock // 1000)),
+                           f"{root}/views", batch_id)
+        clocks.write(batch_id, spark.createDataFrame([(clock,)], "max_t long"))
+
+    run_batches(source, process, f"{root}/checkpoint")
+    if finish:
+        end = spark.createDataFrame([(NO_WINDOW, 0, 0)], "window_end_ms long, item_id long, n long")
+        write_batch_output(end.withColumn("clock", at(END_OF_INPUT)), f"{root}/views", 1 << 40)
+
+    before = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, ROCKS_DB)  # map state and timers need it
+    try:
+        views = spark.readStream.schema(VIEWS_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/views")
+        ranked = sum_until_timer(views, top_items(n), HOT_OUTPUT_SCHEMA)
+        (ranked.writeStream.format("parquet").option("path", f"{root}/ranked")
+         .option("checkpointLocation", f"{root}/timers").trigger(availableNow=True).start().awaitTermination())
+    finally:
+        spark.conf.set(PROVIDER, before)
+    return spark.read.schema(HOT_OUTPUT_SCHEMA).parquet(f"{root}/ranked")

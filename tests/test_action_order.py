@@ -13,6 +13,7 @@ ORACLE_CASES = [
     (ao.behavior_window_counts, ao.BEHAVIOR_WINDOW_COUNTS_SQL),
     (ao.category_window_counts, ao.CATEGORY_WINDOW_COUNTS_SQL),
     (ao.late_window_audit, ao.LATE_WINDOW_AUDIT_SQL),
+    (ao.late_window_revisions, ao.LATE_WINDOW_REVISIONS_SQL),
     (ao.hot_items_in_arrival_order, ao.HOT_ITEMS_STREAM_SQL),
     (ao.running_grand_total, ao.RUNNING_GRAND_TOTAL_SQL),
     (ao.count_window_tumbling, ao.COUNT_WINDOW_TUMBLING_SQL),

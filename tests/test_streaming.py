@@ -100,25 +100,94 @@ def test_user_sink(spark, odd, scratch):
     assert total == spark.read.parquet(os.path.join(odd, "user_actions.parquet")).dropDuplicates(["seq"]).count()
 
 
-def test_user_timer_process_matches_closed_windows(spark, odd, scratch):
-    from eventide.plans import clickstream as cs
+def test_user_timer_process_ranks_like_the_hot_items_stream(spark, odd, scratch):
     from eventide.streaming import timers
-    got = {(r.window_end_ms, r.rank): (r.item_id, r.view_count)
-           for r in timers.user_timer_process(spark, odd, root=os.path.join(scratch, "tm")).collect()}
-    assert got
-    # Rankings that fired must equal the batch ranking over the same valid views for
-    # windows closed before the largest valid time.
-    views = spark.read.parquet(os.path.join(odd, "user_actions.parquet")).where(
-        "behavior = 'pv' AND item_id IS NOT NULL AND ts BETWEEN 946684800 AND 4102444799")
-    assert max(w for w, _ in got) <= views.agg(F.max("ts")).first()[0] * 1000
-    from eventide.operators.ranking import top_n
-    from eventide.operators.windows import sliding_counts
-    counts = sliding_counts(views.withColumn("t", F.col("ts") * 1000), ["item_id"], "t", 1_200_000, 300_000,
-                            count_col="view_count")
-    ranked = top_n(counts, ["window_end_ms"], [F.col("view_count").desc(), F.col("item_id").asc()], 3)
-    want = {(r.window_end_ms, r.rank): (r.item_id, r.view_count) for r in ranked.collect()}
-    fired = {w for w, _ in got}
-    assert got == {k: v for k, v in want.items() if k[0] in fired}
+    before = spark.conf.get(timers.PROVIDER)
+    spark.conf.unset(timers.PROVIDER)
+    try:
+        folder = split_by_seq(spark, odd, "user_actions", "seq", 3, scratch)
+        got = timers.user_timer_process(spark, folder, root=os.path.join(scratch, "tm"), glob=None,
+                                        max_files_per_trigger=1)
+        assert_same(got, odd, ao.HOT_ITEMS_STREAM_SQL)
+    finally:
+        spark.conf.set(timers.PROVIDER, before)
+
+
+def dealt_files(spark, base, table, scratch, parts=3):
+    """The table's rows dealt over files without any order; streams read the newest rows at any time."""
+    folder = os.path.join(scratch, f"{table}-dealt")
+    spark.read.parquet(os.path.join(base, f"{table}.parquet")).repartition(parts).write.parquet(folder)
+    return folder
+
+
+def test_word_totals_in_any_order_and_again(spark, odd, scratch):
+    from eventide.plans import feeds as fd
+    folder = split_by_seq(spark, odd, "feed_messages", "kafka_ts", 4, scratch)
+    for i, name in enumerate(sorted(os.listdir(folder))):  # the newest file is read first
+        os.utime(os.path.join(folder, name), (1_700_000_000 - i, 1_700_000_000 - i))
+    root = os.path.join(scratch, "totals")
+    for _ in range(2):
+        got = jobs.resumable_word_totals(spark, folder, root=root, glob=None, max_files_per_trigger=1)
+        assert_same(got, odd, fd.WORD_TOTALS_SQL)
+
+
+def test_finished_windows_are_delivered_once(spark, odd, scratch):
+    folder, root = dealt_files(spark, odd, "text_lines", scratch), os.path.join(scratch, "windows")
+    delivered = []
+    for _ in range(2):
+        got = jobs.windowed_word_count_sink(
+            spark, folder, root=root, glob=None, max_files_per_trigger=1, width_ms=86_400_000,
+            deliver=lambda rows, number: delivered.append((number, rows.count())))
+    assert got.select("window_start_ms", "word").distinct().count() == got.count()
+    assert delivered == [(0, got.count())]
+
+
+def test_word_counts_in_a_database_do_not_repeat(spark, odd, scratch):
+    url = f"jdbc:derby:memory:words{os.path.basename(scratch).replace('-', '')};create=true"
+    for _ in range(2):
+        got = jobs.jdbc_append_counts(spark, odd, url, "COUNTS", root=os.path.join(scratch, "db"))
+        assert_same(got, odd, tx.WORD_COUNT_PAIRS_SQL)
+
+
+def test_a_repeated_batch_changes_nothing(spark, scratch):
+    """A batch that was stored but not committed by the stream is processed again under its number."""
+    from eventide.streaming.microbatch import DeltaTable, SeenPositions
+    table = DeltaTable(spark, f"{scratch}/table", "k string, n long",
+                       lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), compact_every=2)
+    seen = SeenPositions(spark, f"{scratch}/seen", "at", "log string", span=3)
+    batches = [[("a", 1), ("a", 2), ("b", 1)], [("a", 2), ("a", 7), ("a", 3)], [("b", 1), ("a", 8), (None, 1)]]
+    fresh = []
+    for number in (0, 0, 1, 1, 2, 2):
+        batch = spark.createDataFrame(batches[number], "log string, at long")
+        rows = seen.fresh(batch, number)
+        fresh.append(sorted(map(tuple, rows.collect()), key=str))
+        table.add(number, rows.select(F.col("log").alias("k"), F.lit(1).cast("long").alias("n")))
+    assert fresh[::2] == fresh[1::2] == [[("a", 1), ("a", 2), ("b", 1)], [("a", 3), ("a", 7)], [("a", 8), (None, 1)]]
+    assert {r.k: r.n for r in table.read().collect()} == {"a": 5, "b": 1, None: 1}
+
+
+def test_behavior_windows_are_appended_once(spark, odd, scratch):
+    folder = split_by_seq(spark, odd, "user_actions", "seq", 3, scratch)
+    got = jobs.behavior_window_counts_stream(spark, folder, root=os.path.join(scratch, "bw"), glob=None,
+                                             max_files_per_trigger=1)
+    assert_same(got, odd, ao.BEHAVIOR_WINDOW_COUNTS_SQL)
+
+
+def test_a_writer_gets_each_action_in_one_batch(spark, odd, scratch):
+    folder = dealt_files(spark, odd, "user_actions", scratch)
+    got = jobs.user_sink(spark, folder, root=os.path.join(scratch, "us2"), glob=None, max_files_per_trigger=1)
+    assert got.select("batch_id").distinct().count() == 3
+    assert got.agg(F.sum("actions")).first()[0] == spark.read.parquet(folder).select("seq").distinct().count()
+
+
+def test_side_outputs_lie_beside_the_whole_main_output(spark, odd, scratch):
+    from eventide.plans import clickstream
+    tagged = clickstream.side_output_tags(spark, odd, f"{scratch}/out")
+    actions = spark.read.parquet(f"{odd}/user_actions.parquet").select("seq").distinct().count()
+    assert spark.read.parquet(f"{scratch}/out/main").count() == actions
+    for tag in ("user_mod_5", "key_has_23"):
+        assert spark.read.parquet(f"{scratch}/out/tags/tag={tag}").count() == tagged.where(F.col("tag") == tag).count()
+    assert tagged.count() > 0
 
 
 def test_generated_sources(spark):
