@@ -90,14 +90,16 @@ def _needed(size: Column, look: int) -> Column:
 
 
 def _set_batches(look: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Describes each text's set; with a column ``wanted``, only where it names the set."""
+    """Describes each text's set; with a column ``wanted``, only the first where it names the set."""
+    last = None
     for batch in batches:
         wanted = batch["wanted"].to_pylist() if "wanted" in batch.schema.names else [None] * len(batch)
         rows: list[tuple] = []
         for doc_id, text, name in zip(batch["doc_id"].to_pylist(), batch["text"], wanted):
             tokens = shingles(text.as_py())
             key = xxhash.xxh3_128_digest(tokens.tobytes()) if len(tokens) else None
-            if name is None or name == key:
+            if name is None or name == key != last:
+                last = name
                 rows.append((doc_id, len(tokens), key, tokens[:look]))
         doc_ids, sizes, keys, tokens = zip(*rows) if rows else ((), (), (), ())
         offsets = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
@@ -217,13 +219,14 @@ def join_similar(documents: DataFrame) -> DataFrame:
 
     texts = documents.select("doc_id", "text")
     described = saved(texts.mapInArrow(functools.partial(_set_batches, FIRST_LOOK), _SET_SCHEMA), "shingle-sets")
-    distinct = described.where("size > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("node"), F.first("size").alias("size"), F.first("tokens").alias("tokens"))
+    distinct = saved(described.where("size > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("node"), F.first("size").alias("size"), F.first("tokens").alias("tokens")), "distinct-sets")
     likely = saved(_shared_tokens(distinct, FIRST_LOOK).select("node").join(
         distinct.select("node", "set_key"), "node"), "likely-partners")
     wanted = likely.select(F.col("node").alias("doc_id"), F.col("set_key").alias("wanted"))
-    sets = saved(texts.join(wanted, "doc_id").mapInArrow(
-        functools.partial(_set_batches, None), _SET_SCHEMA).dropDuplicates(["set_key"]).select(
+    # A merge join at every size: it puts rows that repeat a document next to each other.
+    sets = saved(texts.join(wanted.hint("merge"), "doc_id").mapInArrow(
+        functools.partial(_set_batches, None), _SET_SCHEMA).select(
         F.col("doc_id").alias("node"), "size", "tokens"), "whole-sets")
     rare = saved(_shared_tokens(sets, LOOK), "rare-tokens")
 

@@ -61,7 +61,9 @@ def test_equals_brute_force(spark, make_documents, groups, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
     monkeypatch.setattr(jaccard, "GROUP", 7)
     monkeypatch.setattr(jaccard, "QUERIES", 5)
-    found = jaccard.join_similar(make_documents(groups)).collect()
+    frame = make_documents(groups)
+    found = jaccard.join_similar(frame.unionByName(frame.where("doc_id % 3 = 0"))).collect()
+    assert len(found) == len(groups) + -(-len(groups) // 3)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
