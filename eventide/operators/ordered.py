@@ -100,17 +100,6 @@ def prefix_aggregate(df: DataFrame, value: Column | str, agg: str,
     return joined.withColumn(out, combined).drop("_local", "_carry")
 
 
-def previous_value(df: DataFrame, value: Column | str, order_cols: Sequence[Column | str],
-                   chunk_col: str, keys: Sequence[str] = (), out: str = "previous") -> DataFrame:
-    """The largest ``value`` among earlier rows of the same key.
-
-    When ``value`` is the leading ordering column this is the previous row's
-    value, computed without gathering a key into one task.
-    """
-    return prefix_aggregate(df, value, "max", order_cols, chunk_col, keys,
-                            inclusive=False, out=out)
-
-
 def keyed_ordinal(df: DataFrame, keys: Sequence[str], order_col: str, chunk_col: str,
                   out: str = "ordinal") -> DataFrame:
     """1-based position of each row within its key, in ``order_col`` order."""

@@ -29,13 +29,3 @@ def publish(frame: DataFrame, bootstrap_servers: str | None = None, folder: str
         raise ValueError("either bootstrap_servers or folder is required")
     frame.write.mode("append").parquet(folder)
 
-
-def publish_stream(frame: DataFrame, checkpoint: str, bootstrap_servers: str | None = None,
-                   folder: str | None = None, trigger_available_now: bool = True):
-    """Streaming form of ``publish``: at-least-once to Kafka, exactly-once to files."""
-    writer = frame.writeStream.option("checkpointLocation", checkpoint)
-    if trigger_available_now:
-        writer = writer.trigger(availableNow=True)
-    if bootstrap_servers:
-        return writer.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).start()
-    return writer.format("parquet").option("path", folder).start()

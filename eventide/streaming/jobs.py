@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyarrow import fs
@@ -28,6 +28,7 @@ from eventide.plans.action_order import arrival_watermarks
 from eventide.plans.text import space_tokens
 from eventide.session import work_path
 from eventide.sources.files import read_csv_stream
+from eventide.sources.kafka import decode_frame, kafka_stream
 from eventide.sources.tables import FEED_MESSAGES_SCHEMA, TEXT_LINES_SCHEMA, USER_ACTIONS_SCHEMA
 from eventide.streaming.microbatch import (BatchState, DeltaTable, SeenPositions, read_outputs,
                                            write_batch_output)
@@ -220,6 +221,33 @@ def resumable_word_totals(spark: SparkSession, base: str, root: str | None = Non
     return table.read()
 
 
+RECORDS_SCHEMA = "topic string, partition int, offset long, kafka_ts timestamp, key_text string, value_text string"
+
+
+def consume_topics(spark: SparkSession, base: str, root: str | None = None,
+                   glob: str | None = "feed_messages.parquet", bootstrap_servers: str | None = None,
+                   topics: Sequence[str] = ("word-events", "rollup-events"),
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consumes topics from their earliest offsets and stores each record once, decoded as text.
+
+    With ``bootstrap_servers`` the records come from Kafka, otherwise from Parquet files of the same
+    form. The checkpoint under ``root`` commits the offsets read, so a rerun goes on after them.
+    """
+    root = root or work_path(spark, "topic-records")
+    if bootstrap_servers:
+        source = kafka_stream(spark, bootstrap_servers, topics).withColumnRenamed("timestamp", "kafka_ts")
+    else:
+        source = read_stream(spark, base, FEED_MESSAGES_SCHEMA, glob, max_files_per_trigger).where(
+            F.col("topic").isin(*topics))
+    seen = SeenPositions(spark, f"{root}/seen", "offset", "topic string, partition int")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch_output(decode_frame(seen.fresh(batch, batch_id), "kafka_ts"), f"{root}/records", batch_id)
+
+    run_batches(source, process, f"{root}/checkpoint")
+    return read_outputs(spark, f"{root}/records", RECORDS_SCHEMA)
+
+
 # ---------------------------------------------------------------- text lines
 
 def windowed_word_count_sink(spark: SparkSession, base: str, root: str | None = None,

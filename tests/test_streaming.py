@@ -131,6 +131,14 @@ def test_word_totals_in_any_order_and_again(spark, odd, scratch):
         assert_same(got, odd, fd.WORD_TOTALS_SQL)
 
 
+def test_a_topic_is_consumed_once(spark, odd, scratch):
+    from eventide.plans import feeds as fd
+    folder = dealt_files(spark, odd, "feed_messages", scratch)
+    for _ in range(2):
+        got = jobs.consume_topics(spark, folder, root=os.path.join(scratch, "topic"), glob=None, max_files_per_trigger=1)
+        assert normalized(got.collect()) == normalized(fd.kafka_source_decode(spark, odd).collect())
+
+
 def test_finished_windows_are_delivered_once(spark, odd, scratch):
     folder, root = dealt_files(spark, odd, "text_lines", scratch), os.path.join(scratch, "windows")
     delivered = []
