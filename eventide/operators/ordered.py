@@ -28,27 +28,22 @@ from pyspark.sql import functions as F
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
 
-# Carry tables up to this many rows are broadcast; past it they are shuffled.
-BROADCAST_CARRY_ROWS = 2_000_000
-
 
 def range_chunk(df: DataFrame, order_col: str, rows_per_chunk: int = 1_000_000,
-                chunk_col: str = "_chunk") -> tuple[DataFrame, int]:
-    """Add ``chunk_col`` = equal-width ranges of a unique integer ordering column.
+                chunk_col: str = "_chunk") -> DataFrame:
+    """Add ``chunk_col`` = equal-width ranges of an integer ordering column.
 
     The width is chosen from the column's range and row count (one small
-    aggregate).  Because ``order_col`` is unique per row, a chunk never holds
-    more than ``width`` rows, whatever the distribution.  Returns the frame and
-    the number of chunks.
+    aggregate), so chunks hold about ``rows_per_chunk`` rows at any rate of
+    arrival.  If ``order_col`` is unique, a chunk never holds more than its width.
     """
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
     if lo is None:
-        return df.withColumn(chunk_col, F.lit(0).cast("bigint")), 1
+        return df.withColumn(chunk_col, F.lit(0).cast("bigint"))
     n_chunks = max(1, math.ceil(n / max(1, rows_per_chunk)))
     width = max(1, math.ceil((hi - lo + 1) / n_chunks))
     chunk = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
-    chunks = (hi - lo) // width + 1
-    return df.withColumn(chunk_col, chunk), int(chunks)
+    return df.withColumn(chunk_col, chunk)
 
 
 def time_chunk(ms_col: Column | str, width_ms: int) -> Column:
@@ -60,7 +55,7 @@ def time_chunk(ms_col: Column | str, width_ms: int) -> Column:
 def prefix_aggregate(df: DataFrame, value: Column | str, agg: str,
                      order_cols: Sequence[Column | str], chunk_col: str,
                      keys: Sequence[str] = (), inclusive: bool = True,
-                     out: str = "prefix", n_chunks: int | None = None) -> DataFrame:
+                     out: str = "prefix") -> DataFrame:
     """Running ``agg`` of ``value`` per key in (chunk, order_cols) order.
 
     ``inclusive`` counts the current row; otherwise only earlier rows count, and
@@ -83,7 +78,7 @@ def prefix_aggregate(df: DataFrame, value: Column | str, agg: str,
         *part,
         merge("_chunk_total").over(w_chunks.rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carry"))
-    if not keys and n_chunks is not None and n_chunks <= BROADCAST_CARRY_ROWS:
+    if not keys:  # one small row for every chunk, so a millionth of the data
         carry = F.broadcast(carry)
     joined = with_local.join(carry, part, "left")
 

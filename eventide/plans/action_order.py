@@ -28,9 +28,9 @@ ROWS_PER_CHUNK = 1_000_000
 def arrival_watermarks(df: DataFrame, t_col: str = "t_ms", out: str = "max_before",
                        rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Add ``out`` = the largest ``t_col`` among rows with a smaller ``seq``."""
-    chunked, n = ordered.range_chunk(df, "seq", rows_per_chunk, "_chunk")
+    chunked = ordered.range_chunk(df, "seq", rows_per_chunk, "_chunk")
     return (ordered.prefix_aggregate(chunked, t_col, "max", ["seq"], "_chunk",
-                                     inclusive=False, out=out, n_chunks=n)
+                                     inclusive=False, out=out)
             .drop("_chunk"))
 
 
@@ -269,9 +269,9 @@ def running_grand_total(spark: SparkSession, base: str,
         user_actions(spark, base)
         .where(F.col("behavior").isNotNull() & F.col("category_id").isNotNull())
         .select("seq", "category_id"))
-    chunked, n = ordered.range_chunk(a, "seq", rows_per_chunk, "_chunk")
+    chunked = ordered.range_chunk(a, "seq", rows_per_chunk, "_chunk")
     out = ordered.prefix_aggregate(chunked, F.col("category_id").cast("bigint"), "sum", ["seq"],
-                                   "_chunk", out="grand_total", n_chunks=n)
+                                   "_chunk", out="grand_total")
     return out.select("seq", "grand_total")
 
 
@@ -311,7 +311,7 @@ FROM a
 def _item_ordinals(spark: SparkSession, base: str, rows_per_chunk: int) -> DataFrame:
     a = distinct_actions(user_actions(spark, base).where(F.col("item_id").isNotNull())
                          .select("seq", "item_id", "behavior"))
-    chunked, _ = ordered.range_chunk(a, "seq", rows_per_chunk, "_chunk")
+    chunked = ordered.range_chunk(a, "seq", rows_per_chunk, "_chunk")
     return ordered.keyed_ordinal(chunked, ["item_id"], "seq", "_chunk", out="ordinal")
 
 
@@ -499,7 +499,7 @@ def window_reduce(spark: SparkSession, base: str, width_ms: int = 30 * MINUTE_MS
                          .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()))
     start_s = floor_to(F.col("ts"), width_s)
     a = a.withColumn("_ws", start_s).withColumn("_u", F.col("ts") - F.col("_ws"))
-    chunked, _ = ordered.range_chunk(a, "seq", rows_per_chunk, "_chunk")
+    chunked = ordered.range_chunk(a, "seq", rows_per_chunk, "_chunk")
     per_chunk = (chunked.groupBy("user_id", "_ws", "_chunk")
                  .agg(F.sort_array(F.collect_list(F.struct("seq", "_u"))).alias("_rows"),
                       F.min("seq").alias("_first_seq"), F.max("seq").alias("_last_seq"),

@@ -53,7 +53,7 @@ def _carry_maps(chunk_totals: DataFrame) -> DataFrame:
 def running_key_totals(df: DataFrame, key: str, value: str, rows_per_chunk: int) -> DataFrame:
     """Add ``totals``: after each row (in ``seq`` order), a map from every key seen
     so far to the running sum of ``value`` over that key's rows."""
-    chunked, _ = ordered.range_chunk(df, "seq", rows_per_chunk, "_chunk")
+    chunked = ordered.range_chunk(df, "seq", rows_per_chunk, "_chunk")
     totals = chunked.groupBy("_chunk", F.col(key).alias("k")).agg(
         F.sum(value).cast("bigint").alias("v"))
     carry = _carry_maps(totals)

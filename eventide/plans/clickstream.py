@@ -265,14 +265,13 @@ def approx_heavy_items(spark: SparkSession, base: str, share: float = 0.01) -> D
 
     Counts per (day, item) are exact: partial aggregation sends at most one
     row per item and day from each map task, which is within the allowed error
-    by construction and needs no sketch.  The day totals are one row per day
-    and are broadcast back.
+    by construction and needs no sketch.  The day totals are joined back.
     """
     views = page_views(user_actions(spark, base))
     day = floor_to(seconds_to_ms("ts"), DAY_MS).alias("day_start_ms")
     per_item = views.groupBy(day, "item_id").agg(F.count(F.lit(1)).alias("est_views"))
     totals = per_item.groupBy("day_start_ms").agg(F.sum("est_views").alias("_day_views"))
-    return (per_item.join(F.broadcast(totals), "day_start_ms")
+    return (per_item.join(totals, "day_start_ms")
                     .where(F.col("est_views") >= F.lit(share) * F.col("_day_views"))
                     .select("day_start_ms", "item_id", "est_views"))
 
