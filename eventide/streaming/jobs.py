@@ -214,7 +214,8 @@ def resumable_word_totals(spark: SparkSession, base: str, root: str | None = Non
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = seen.fresh(batch, batch_id).select(parse_object(payload_text("value")).alias("o"))
-        words = parsed.select(text_field(F.col("o"), "word").alias("word"), integer_field(F.col("o"), "count").alias("total"))
+        words = parsed.select(text_field(F.col("o"), "word").alias("word"),
+                              integer_field(F.col("o"), "count").alias("total"))
         table.add(batch_id, words.where("word is not null and total is not null"))
 
     run_batches(source, process, f"{root}/checkpoint")

@@ -81,3 +81,10 @@ def test_insert_twice_duplicates(spark, odd, scratch):
     n = once.count()
     table = [t.name for t in spark.catalog.listTables() if t.name.startswith("behavior_counts")]
     assert n > 0 and table
+
+
+def test_upsert_statement_for_databases_without_merge():
+    from eventide.sinks.jdbc import merge_statement
+    assert merge_statement("jdbc:mysql://db/x", "orders", "stage", ["id"], ["id", "price"]) == (
+        "INSERT INTO orders (`id`, `price`) SELECT `id`, `price` FROM stage "
+        "ON DUPLICATE KEY UPDATE `price` = VALUES(`price`)")
