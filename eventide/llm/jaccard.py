@@ -40,8 +40,10 @@ _SHIFT = np.uint64(29)
 
 
 class _WordHashes(dict):
+    """Hashes of frequent words. Hashing is cheap, so a small table is enough."""
+
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -92,7 +94,7 @@ def _needed(size: Column, look: int) -> Column:
 def _set_batches(look: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Describes each text's set; with a column ``wanted``, only the first where it names the set."""
     last = None
-    for batch in batches:
+    for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, len(whole), 1000)):
         wanted = batch["wanted"].to_pylist() if "wanted" in batch.schema.names else [None] * len(batch)
         rows: list[tuple] = []
         for doc_id, text, name in zip(batch["doc_id"].to_pylist(), batch["text"], wanted):
@@ -107,6 +109,7 @@ def _set_batches(look: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.record_batch([pa.array(doc_ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                                pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
                               ["doc_id", "size", "set_key", "tokens"])
+    _word_hashes.clear()  # the worker lives on and needs its memory for other stages
 
 
 _SET_SCHEMA = "doc_id long, size long, set_key binary, tokens array<long>"

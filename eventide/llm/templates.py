@@ -97,9 +97,9 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
             above = open_[-1] if open_ else -1
             names = " ".join(a or b or c for _, a, b, c in _NAMES.findall(found[3])).lower() if found[3] else ""
             outer = elements[above] if open_ else Element("", -1, "", False)
-            left_out = outer.left_out or tag in _NOT_TEXT or (
-                tag == "header" and not re.search("/(?:article|main)", outer.token)) or bool(names) and tag not in _KEPT and not (
-                _NOT_ARTICLE.isdisjoint(re.split(r"[^a-z]+", names)))
+            parts = set() if tag in _KEPT else set(re.split(r"[^a-z]+", names))
+            site_header = tag == "header" and not re.search("/(?:article|main)", outer.token)
+            left_out = outer.left_out or tag in _NOT_TEXT or site_header or not _NOT_ARTICLE.isdisjoint(parts)
             name = f"{tag}.{re.sub('[0-9]+', '0', names)}" if names else tag
             open_.append(len(elements))
             elements.append(Element(f"{outer.token}/{name}", above, tag, left_out))
