@@ -1,18 +1,23 @@
-"""Removes passages that other documents already have, by hashing text units over the whole corpus.
+"""Removes passages that earlier documents already have, wherever in a text they begin and end.
 
-Units are lines, cut further after sentence ends, because passages are often pasted into a line.
-A unit's digest ignores case, spacing and final punctuation. All digests are grouped; the
-occurrence with the smallest document id and position stays, later ones count as repeated. A run
-of repeated units is removed if it has at least ``min_words`` words, so single common sentences
-stay. Units of under ``MIN_UNIT`` words aren't hashed; they go only with a run around them.
+A passage is repeated if ``min_words`` words in a row occur elsewhere, without regard to case,
+spacing and the punctuation around words. The occurrence with the smallest document id and position
+stays, all later ones are cut in their full length.
+
+Comparing every window of that many words would mean a row per word. So each window is first
+reduced to its anchor, the smallest hash of the ``ANCHOR``-word sequences in it. Neighbouring
+windows mostly share their anchor, and equal windows have equal anchors. Only windows whose anchor
+occurs more than once are then compared whole.
 """
 
 from __future__ import annotations
 
+import functools
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -22,86 +27,132 @@ from pyspark.sql import functions as F
 from eventide.session import work_path
 
 MIN_WORDS = 30
-MIN_UNIT = 4
-_BETWEEN = re.compile(r"(?<=[.!?])\s+|\n+")
+ANCHOR = 8
+_WORD = re.compile(r"\S+")
+_MIX, _MIX_SUM = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+_SHIFT = np.uint64(32)
 
-Unit = tuple[int, int, int, int | None]  # start, end, words, digest
 
+class _WordHashes(dict):
+    """Hashes of frequent words, equal for words that differ in case or outer punctuation."""
 
-def units(text: str | None) -> Iterator[Unit]:
-    """The units of a text with their offsets in characters; none for null and blank texts."""
-    start = 0
-    text = text or ""
-    for between in [*_BETWEEN.finditer(text), None]:
-        end = between.start() if between else len(text)
-        words = text[start:end].lower().split()
-        if words:
-            digest = None
-            if len(words) >= MIN_UNIT:
-                digest = xxhash.xxh3_64_intdigest(" ".join(words).rstrip(string.punctuation)) - (1 << 63)
-            yield start, end, len(words), digest
-        start = between.end() if between else end
+    def __missing__(self, word: str) -> int:
+        if len(self) > 200_000:
+            self.clear()
+        plain = word.lower()
+        self[word] = value = xxhash.xxh3_64_intdigest(plain.strip(string.punctuation) or plain)
+        return value
 
 
-def repeated_spans(text: str, repeated: dict[int, int], min_words: int) -> list[tuple[int, int, int]]:
-    """Start, end and first document of each run of repeated units that is long enough.
+_word_hashes = _WordHashes()
 
-    ``repeated`` gives the first document for the numbers of repeated units.
-    """
-    spans: list[tuple[int, int, int]] = []
-    run: list[Unit] = []
-    source = solid = 0
-
-    def close() -> None:
-        kept = run[:solid]
-        if sum(unit[2] for unit in kept) >= min_words:
-            spans.append((kept[0][0], kept[-1][1], source))
-
-    for number, unit in enumerate(units(text)):
-        if number in repeated:
-            source = source if run else repeated[number]
-            run.append(unit)
-            solid = len(run)
-        elif run and unit[3] is None:
-            run.append(unit)
-        elif run:
-            close()
-            run, solid = [], 0
-    close()
-    return spans
-
-
-def _unit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _mixed(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    both = (one ^ (one >> _SHIFT)) * _MIX + other
+    return (both ^ (both >> _SHIFT)) * _MIX_SUM
+
+
+def _over(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """``width`` neighbouring values combined, for each place that has so many. Parts may overlap."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = combine(values[:-step], values[step:])
+        reach += step
+    return values
+
+
+def _sequences(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of a text's words and of its short sequences, and the anchor of each window."""
+    words = (text or "").split()
+    hashes = np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
+    if len(words) < min_words:
+        return hashes, hashes[:0], hashes[:0]
+    short = _over(hashes, min(ANCHOR, min_words), _mixed)
+    return hashes, short, _over(short, len(short) - len(words) + min_words, np.minimum)
+
+
+def anchors(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different anchors of a text's windows, and at how many places each is one."""
+    _, short, least = _sequences(text, min_words)
+    around = np.zeros(len(short) - len(least), np.uint64)
+    chosen = short == _over(np.concatenate([around, least, around]), len(around) + 1, np.maximum)
+    found, places = np.unique(short[chosen], return_counts=True)
+    return found.view(np.int64), places
+
+
+def windows(text: str | None, wanted: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and digest of each window that has one of the ``wanted`` anchors."""
+    hashes, _, least = _sequences(text, min_words)
+    places = np.flatnonzero(np.isin(least.view(np.int64), wanted))
+    return places, _over(hashes, min_words, _mixed)[places].view(np.int64)
+
+
+def _anchor_batches(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, len(whole), 1000)):
+        found, places = zip(*(anchors(text.as_py(), min_words) for text in batch["text"]))
+        row_keys = np.repeat(batch["row_key"].to_numpy(), list(map(len, found)))
+        yield pa.record_batch([pa.array(row_keys), pa.array(np.concatenate(found)), pa.array(np.concatenate(places))],
+                              ["row_key", "anchor", "places"])
+    _word_hashes.clear()  # the worker lives on and needs its memory for other stages
+
+
+def _window_batches(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (whole.slice(i, 500) for whole in batches for i in range(0, len(whole), 500)):
+        places, digests = zip(*(windows(text.as_py(), wanted.values.to_numpy(), min_words)
+                                for text, wanted in zip(batch["text"], batch["anchors"])))
+        rows = np.repeat(np.arange(len(batch)), list(map(len, places)))
+        yield pa.record_batch([batch["row_key"].take(pa.array(rows)), batch["doc_id"].take(pa.array(rows)),
+                               pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(digests))],
+                              ["row_key", "doc_id", "word", "digest"])
+    _word_hashes.clear()
+
+
+def _passage_batches(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins a document's repeated windows, given in order, where they touch."""
     for batch in batches:
-        row_keys, doc_ids, numbers, digests = [], [], [], []
-        for row_key, doc_id, text in zip(batch["row_key"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"]):
-            own = [(number, unit[3]) for number, unit in enumerate(units(text.as_py())) if unit[3] is not None]
-            row_keys += [row_key] * len(own)
-            doc_ids += [doc_id] * len(own)
-            numbers += [number for number, _ in own]
-            digests += [digest for _, digest in own]
-        yield pa.record_batch([pa.array(row_keys, pa.int64()), pa.array(doc_ids, pa.int64()),
-                               pa.array(numbers, pa.int32()), pa.array(digests, pa.int64())],
-                              ["row_key", "doc_id", "unit", "digest"])
-
-
-def repeated_units(documents: DataFrame) -> DataFrame:
-    """Per document row with repeated units: ``row_key`` and ``repeated``, the units' numbers with the
-    document that has each first.
-
-    Digests are combined before the shuffle, so a unit that a third of all documents share costs one
-    row per task there; the join that follows deals such a unit's rows over many tasks.
+        rows = []
+        for row_key, found in zip(batch["row_key"].to_pylist(), batch["found"]):
+            words, doc_ids = (found.values.field(name) for name in ("word", "doc_id"))
+            words = words.to_numpy()
+            starts = np.flatnonzero(np.diff(words, prepend=-min_words - 1) > min_words)
+            ends = words[np.append(starts[1:], len(words)) - 1] + min_words
+            rows.append((row_key, [{"start": s, "end": e, "doc_id": d} for s, e, d in zip(
+                words[starts].tolist(), ends.tolist(), doc_ids.take(pa.array(starts)).to_pylist())]))
+        keys, passages = zip(*rows) if rows else ((), ())
+        kind = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("doc_id", pa.int64())])
+        yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(passages, pa.list_(kind))], ["row_key", "passages"])
+
+
+def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Per document row with repeated passages: ``row_key`` and ``passages``, each with its first word,
+    the word after it and the document that has it first.
+
+    Anchors and digests are combined before the shuffle, so a passage that a third of all documents
+    share costs one row per task there; the joins that follow deal such a passage's rows over many tasks.
     """
     spark = documents.sparkSession
-    path = work_path(spark, "text-units")
-    documents.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text").mapInArrow(
-        _unit_batches, "row_key long, doc_id long, unit int, digest long").write.parquet(path)
-    found = spark.read.parquet(path)
-    first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "row_key", "unit")).alias("first"),
+
+    def saved(frame: DataFrame, name: str) -> DataFrame:
+        path = work_path(spark, name)
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
+
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
+    found = saved(texts.select("row_key", "text").mapInArrow(
+        functools.partial(_anchor_batches, min_words), "row_key long, anchor long, places long"), "text-anchors")
+    common = found.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor")
+    wanted = saved(found.join(common, "anchor").groupBy("row_key").agg(
+        F.collect_set("anchor").alias("anchors")), "common-anchors")
+    found = saved(texts.join(wanted, "row_key").mapInArrow(
+        functools.partial(_window_batches, min_words), "row_key long, doc_id long, word int, digest long"), "text-windows")
+    first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "row_key", "word")).alias("first"),
                                         F.count("*").alias("n")).where("n > 1").select("digest", "first")
-    later = found.join(first, "digest").where(
-        "not (row_key = first.row_key and unit = first.unit)").select("row_key", "unit", "first.doc_id")
-    return later.distinct().groupBy("row_key").agg(F.collect_list(F.struct("unit", "doc_id")).alias("repeated"))
+    later = found.join(first, "digest").where("not (row_key = first.row_key and word = first.word)")
+    return later.groupBy("row_key").agg(
+        F.sort_array(F.collect_list(F.struct("word", "first.doc_id"))).alias("found")).mapInArrow(
+        functools.partial(_passage_batches, min_words),
+        "row_key long, passages array<struct<start:int, end:int, doc_id:long>>")
 
 
 def remove_repeated(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -112,11 +163,13 @@ def remove_repeated(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     the original offsets and the document that keeps the passage.
     """
     def cut(texts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for text_column, repeated_column in texts:
+        for text_column, passages_column in texts:
             rows = []
-            for text, repeated in zip(text_column, repeated_column):
-                spans = [] if repeated is None else repeated_spans(
-                    text, {one["unit"]: one["doc_id"] for one in repeated}, min_words)
+            for text, passages in zip(text_column, passages_column):
+                spans = []
+                if passages is not None:
+                    words = [word.span() for word in _WORD.finditer(text)]
+                    spans = [(words[one["start"]][0], words[one["end"] - 1][1], one["doc_id"]) for one in passages]
                 kept, at = [], 0
                 for start, end, _ in spans:
                     kept.append(text[at:start])
@@ -128,11 +181,11 @@ def remove_repeated(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
             yield pd.DataFrame(rows, columns=["text", "removed"])
 
     cut_text = F.pandas_udf(cut, "text string, removed array<struct<start:int, end:int, first_doc_id:long>>")
-    path = work_path(documents.sparkSession, "repeated-units")
-    repeated_units(documents).write.parquet(path)  # Spark then knows its size for the join
-    repeated = documents.sparkSession.read.parquet(path).select(F.struct("row_key", "repeated").alias("_repeated"))
+    path = work_path(documents.sparkSession, "repeated-passages")
+    repeated_passages(documents, min_words).write.parquet(path)  # Spark then knows its size for the join
+    repeated = documents.sparkSession.read.parquet(path).select(F.struct("row_key", "passages").alias("_repeated"))
     joined = documents.join(repeated, F.xxhash64("doc_id", "text") == F.col("_repeated.row_key"), "left")
-    return (joined.withColumn("_cut", cut_text.asNondeterministic()("text", F.col("_repeated.repeated")))
+    return (joined.withColumn("_cut", cut_text.asNondeterministic()("text", F.col("_repeated.passages")))
             .withColumns({"text": F.col("_cut.text"), "_removed": F.col("_cut.removed")})
             .drop("_cut", "_repeated"))
 

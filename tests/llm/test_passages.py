@@ -34,3 +34,21 @@ def test_copies_odd_texts_and_columns(spark, make_documents):
     assert all(kept[i + 1] == text for i, text in enumerate(ODD_TEXTS) if i != first_copy + 1)
     assert kept[first_copy + 2] == ""
     assert passages.without_repeats(frame.limit(0)).count() == 0
+
+
+def test_passages_within_sentences_go_whole(spark, make_documents):
+    """The pasted words begin and end inside sentences of the later text, and are short sentences themselves."""
+    pasted = [prose(910, 53), f"{prose(911, 14)}. {prose(912, 3)}. {prose(913, 3)}! {prose(914, 16)}"]
+    texts = [f"{prose(920, 9)} {pasted[0]} {prose(921, 9)}. {pasted[1]}, {prose(922, 5)}",
+             f"{prose(923, 7)} {pasted[0]}, {prose(924, 40)} ({pasted[1].upper()}) {prose(925, 7)}.",
+             f"{prose(926, 7)} {' '.join(pasted[0].split()[:29])} {prose(927, 7)}"]
+    rows = {r.doc_id: r for r in passages.remove_repeated(make_documents(texts)).collect()}
+    assert [rows[0].text, rows[2].text] == [texts[0], texts[2]]
+    assert rows[1].text == f"{prose(923, 7)} {prose(924, 40)} {prose(925, 7)}."
+    assert [texts[1][s.start:s.end] for s in rows[1]._removed] == [pasted[0] + ",", f"({pasted[1].upper()})"]
+
+
+def test_different_short_sentences_between_repeated_ones_stay(spark, make_documents):
+    one, other = f"{prose(930, 20)}.", f"{prose(931, 20)}."
+    texts = [f"{one} {prose(932, 2)}. {other}", f"{one} {prose(933, 2)}. {other}"]
+    assert {r.text for r in passages.remove_repeated(make_documents(texts)).collect()} == set(texts)
