@@ -88,7 +88,7 @@ def least_shared(look: int) -> int:
 
 def _needed(size: Column, look: int) -> Column:
     """How many of a set's tokens, among its ``look`` smallest, a similar set must have too."""
-    return F.when(4 * size <= 3 * look, F.ceil(0.75 * size)).otherwise(least_shared(look)).cast("int")
+    return F.least(F.ceil(0.75 * size), F.lit(least_shared(look))).cast("int")
 
 
 def _set_batches(look: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -67,6 +67,14 @@ def test_equals_brute_force(spark, make_documents, groups, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
+def test_a_shortened_copy_just_over_three_quarters(spark, make_documents):
+    """Sets of 193 and 145 shingles, and pairs around them, on both sides of the limit."""
+    texts = [" ".join(prose(2000 + size, size + 4).split()[:length + 4])
+             for size in range(190, 200) for length in (size, -(-3 * size // 4), -(-3 * size // 4) - 1)]
+    found = jaccard.join_similar(make_documents(texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(dict(enumerate(texts)))
+
+
 def test_equals_brute_force_on_documents(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     found = jaccard.similar_documents(spark, sf001).collect()
