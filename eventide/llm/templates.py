@@ -10,7 +10,8 @@ never gathered.
 Each class offers one slot for the main text: its ``article`` or ``main`` element, or else the
 innermost one that holds most of the text outside links. A page's text is taken from the best slot
 that it has, without elements that are no part of an article (menus, adverts, forms, comments) and
-without elements whose text is the same on all pages of a large host.
+without elements whose text is the same on nearly all pages of a large host. Copies of a page count
+as one page, so that a text with many copies isn't taken for a part of the template.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from pyspark.sql import functions as F
 
 from eventide.session import work_path
 
-#: A host needs so many pages before text that is the same on all of them counts as template.
+#: A host needs so many different pages before text that they share counts as template.
 CONSTANT_PAGES = 20
+#: Text counts as template only if this share of the host's different pages has it.
+CONSTANT_SHARE = 0.9
 #: A class needs this share of its host's pages to offer a slot.
 CLASS_SHARE = 0.02
 
@@ -143,11 +146,14 @@ def article_text(page: str | None, slots: list[str], constant: frozenset[str] =
     """The text of the first of ``slots`` that the page has, or of the whole page.
 
     Blocks are joined by an empty line. White space in a block becomes one space, and character
-    references become characters. A null page gives an empty text.
+    references become characters. A null page gives an empty text. Elements with a token in ``constant``
+    are left out, unless the slot is one too: then the pages share their whole text, not a template.
     """
     elements, pieces = parse(page or "")
     tokens = {element.token for element in elements if not element.left_out}
     slot = next((slot for slot in slots if slot in tokens), None)
+    if elements and (slot or elements[0].token) in constant:
+        constant = frozenset()
     inside: list[bool] = []
     for element in elements:
         within = slot is None or element.token == slot or element.above >= 0 and inside[element.above]
@@ -166,13 +172,13 @@ def article_text(page: str | None, slots: list[str], constant: frozenset[str] =
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(host, page_id, *counts)
-                for host, page_id, page in zip(batch["host"].to_pylist(), batch["page_id"].to_pylist(), batch["html"])
+        rows = [(host, content, *counts)
+                for host, content, page in zip(batch["host"].to_pylist(), batch["content"].to_pylist(), batch["html"])
                 for counts in element_counts(page.as_py() or "")]
         columns = zip(*rows) if rows else [()] * 7
         types = [pa.string(), pa.int64(), pa.string(), *[pa.int64()] * 4]
         yield pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, types)],
-                              ["host", "page_id", "token", "n", "length", "linked", "digest"])
+                              ["host", "content", "token", "n", "length", "linked", "digest"])
 
 
 def host_of(url: Column) -> Column:
@@ -182,10 +188,11 @@ def host_of(url: Column) -> Column:
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """Per host the ``slots`` for main text, best first, and the tokens of ``constant`` text."""
-    counts = pages.select("page_id", host_of(F.col("url")).alias("host"), "html").mapInArrow(
-        _count_batches, "host string, page_id long, token string, n long, length long, linked long, digest long")
+    counts = pages.select(F.xxhash64("html").alias("content"), host_of(F.col("url")).alias("host"), "html").mapInArrow(
+        _count_batches, "host string, content long, token string, n long, length long, linked long, digest long")
+    counts = counts.dropDuplicates(["host", "content", "token"])
     tokens = counts.groupBy("host", "token").agg(
-        F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"), F.count("*").alias("pages"), F.max("n").alias("most"),
+        F.bit_xor(F.xxhash64("content", "n")).alias("vector"), F.count("*").alias("pages"), F.max("n").alias("most"),
         F.sum(F.col("length") - F.col("linked")).alias("text"), F.min("digest").alias("low"),
         F.max("digest").alias("high")).where("most = 1")
     host, vector = Window.partitionBy("host"), Window.partitionBy("host", "vector", "pages")
@@ -193,7 +200,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
               .withColumn("class_text", F.max("text").over(vector))
               .withColumn("named", F.regexp_like("token", F.lit(r"/(article|main)[^/]*$")))
               .withColumn("same", (F.col("low") == F.col("high")) & (F.col("text") > 0)
-                          & (F.col("pages") >= CONSTANT_PAGES)))
+                          & (F.col("pages") >= F.greatest(F.lit(CONSTANT_PAGES), CONSTANT_SHARE * F.col("host_pages")))))
     offers = F.col("named") | (F.col("text") >= 0.6 * F.col("class_text"))
     wanted = offers & (F.col("text") > 0) & (F.col("pages") >= CLASS_SHARE * F.col("host_pages"))
     depth = F.size(F.split("token", "/"))

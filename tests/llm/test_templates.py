@@ -42,6 +42,22 @@ def test_two_templates_and_odd_pages(spark, save):
     assert templates.page_texts(spark, save(pages=frame.limit(0))).count() == 0
 
 
+def test_text_of_many_copies_stays(spark):
+    """Made-up hosts: equal copies of one article, copies with new dates, and such copies among other articles."""
+    def page(i, table="", date=""):
+        return f"<html><body><article><h1>Title {i}</h1>{table}<p>{prose(i, 40)}</p></article><i>{date}</i></body></html>"
+
+    table = f"<table><tr><td>{prose(7, 9)}</td></tr></table>"
+    made = [("copies", page(0), f"Title 0\n\n{prose(0, 40)}")] * 25
+    made += [("mixed", page(1, table, i // 2 * 2), f"Title 1\n\n{prose(7, 9)}\n\n{prose(1, 40)}") for i in range(50)]
+    made += [("mixed", page(i), f"Title {i}\n\n{prose(i, 40)}") for i in range(2, 40)]
+    made += [("dated", page(1, table, i), f"Title 1\n\n{prose(7, 9)}\n\n{prose(1, 40)}") for i in range(25)]
+    frame = spark.createDataFrame([(i, f"http://{host}.example/{i}", text) for i, (host, text, _) in enumerate(made)],
+                                  "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in templates.extract_articles(frame).collect()}
+    assert found == {i: text for i, (_, _, text) in enumerate(made)}
+
+
 def test_pages_table(spark, sf001):
     """In this table the article is one element without parts that don't belong to it."""
     pages = {r.page_id: r.html for r in spark.read.parquet(os.path.join(sf001, "pages.parquet")).collect()}
