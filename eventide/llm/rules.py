@@ -2,7 +2,7 @@
 
 Each text gets a few counts (words, symbols, repeated lines, repeated three-word windows) and from
 them six ratios. Mergeable quantile sketches of the ratios, one set per language and source, give
-each group its own upper limits: the median plus a multiple of the spread above it. A text is kept
+each group its own upper limits: the median plus a multiple of the spread around it. A text is kept
 if it passes two base rules and none of its ratios is over its group's limit. The sketches merge
 map-side, so a group of any size costs one small row per task.
 """
@@ -91,8 +91,8 @@ def thresholds(documents: DataFrame, spread: float = 6.0, sketch_k: int = 400) -
     """One row per (lang, source) with the upper limit of every ratio.
 
     All texts that pass the base rules take part. A limit is the median plus ``spread`` times the
-    distance from the median to the upper quartile, which junk in up to a quarter of a group
-    doesn't move. A null language or source forms a group of its own.
+    distance from the median to the nearer quartile. Junk lies on one side of the good texts, so the
+    other quartile stays among them while junk is less than half of the group. A null language or source forms a group of its own.
     """
     counted = documents.select("lang", "source", text_counts(F.col("text")).alias("c"))
     counted = counted.where(passes_base(F.col("c")))
@@ -101,8 +101,8 @@ def thresholds(documents: DataFrame, spread: float = 6.0, sketch_k: int = 400) -
 
     def limit(name: str) -> Column:
         middle = F.kll_sketch_get_quantile_double(name, F.lit(0.5))
-        upper = F.kll_sketch_get_quantile_double(name, F.lit(0.75))
-        return (middle + spread * F.greatest(upper - middle, F.lit(RATIOS[name][2] / 2))).alias(name)
+        lower, upper = (F.kll_sketch_get_quantile_double(name, F.lit(part)) for part in (0.25, 0.75))
+        return (middle + spread * F.greatest(F.least(middle - lower, upper - middle), F.lit(RATIOS[name][2] / 2))).alias(name)
 
     return sketches.select("lang", "source", *(limit(name) for name in RATIOS))
 

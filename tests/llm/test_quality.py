@@ -46,6 +46,13 @@ def test_thresholds_follow_each_group(spark, make_documents):
     assert kept == set(range(40)) | set(range(1000, 1040))
 
 
+def test_junk_in_two_fifths_of_a_group_goes(spark, make_documents):
+    """The junk is made up: good text with a symbol after each word."""
+    texts = [prose(i) for i in range(60)] + [prose(i).replace(" ", " # ") for i in range(60, 100)]
+    frame = make_documents(texts).withColumns({"lang": F.lit("en"), "source": F.lit("s")})
+    assert {r.doc_id for r in rules.keep_good(frame).collect()} == set(range(60))
+
+
 def test_keep_good_leaves_columns_alone(spark, make_documents):
     frame = make_documents([prose(1), None]).withColumn("kept", F.lit("x")).withColumn("n_words", F.lit(1))
     assert rules.keep_good(frame).columns == frame.columns
