@@ -26,7 +26,7 @@ from eventide.session import work_path
 MIN_DOCS = 10
 TOP_TERMS = 10
 #: Bytes of text that are counted at once, and shares (terms times sources) that are compared at once.
-CHUNK, CELLS = 16_000_000, 4_000_000
+CHUNK, CELLS = 16_000_000, 250_000
 
 #: Each byte's lower-case form, or 0 if it belongs to no term.
 _LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 0 for b in range(256)], np.uint8)
@@ -87,7 +87,7 @@ def term_counts(texts: pa.StringArray, groups: np.ndarray) -> Iterator[tuple[pa.
         if low > 8:
             words.insert(0, word(start + 8, size - 8))
         found, counts, having = _runs(_radix_order([group, *words]), [group, *words], doc)
-        columns = np.stack([one[found] for one in reversed(words)], axis=1).astype(">u8").view(np.uint8).reshape(len(found), -1)
+        columns = np.stack([one[found] for one in reversed(words)], axis=1).astype(">u8").view(np.uint8).reshape(len(found), 8 * len(words))
         size = size[found]
         data = columns[np.arange(columns.shape[1]) < size[:, None]]
         ends_at = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
