@@ -16,8 +16,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eventide.functions.time import floor_to
@@ -25,18 +27,20 @@ from eventide.functions.time import floor_to
 
 def flat_map(df: DataFrame, fn: Callable[[tuple], Iterable[tuple]], schema: StructType | str,
              columns: Sequence[str] | None = None) -> DataFrame:
-    """Apply ``fn`` to every row (as a tuple of ``columns``); it yields output tuples."""
+    """Apply ``fn`` to every row (as a tuple of ``columns``); it yields output tuples.
+
+    Values keep their type: a null is None, and integers are exact whatever else their column holds.
+    """
     cols = list(columns) if columns else df.columns
-    out_schema = schema
-    names = (out_schema.fieldNames() if isinstance(out_schema, StructType)
-             else [part.strip().split(" ")[0] for part in out_schema.split(",")])
+    out = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = [out for rec in pdf[cols].itertuples(index=False, name=None) for out in fn(rec)]
-            yield pd.DataFrame.from_records(rows, columns=names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [row for record in zip(*(batch[name].to_pylist() for name in cols)) for row in fn(record)]
+            values = zip(*rows) if rows else [()] * len(out)
+            yield pa.record_batch([pa.array(column, field.type) for column, field in zip(values, out)], schema=out)
 
-    return df.select(*cols).mapInPandas(run, out_schema)
+    return df.select(*cols).mapInArrow(run, schema)
 
 
 class Aggregator:

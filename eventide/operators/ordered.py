@@ -26,24 +26,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Most quantiles that one plan compares with.
+QUANTILES = 256
+
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
 
 
 def range_chunk(df: DataFrame, order_col: str, rows_per_chunk: int = 1_000_000,
                 chunk_col: str = "_chunk") -> DataFrame:
-    """Add ``chunk_col`` = equal-width ranges of an integer ordering column.
+    """Add ``chunk_col`` = ranges of an integer ordering column with about ``rows_per_chunk`` rows each.
 
-    The width is chosen from the column's range and row count (one small
-    aggregate), so chunks hold about ``rows_per_chunk`` rows at any rate of
-    arrival.  If ``order_col`` is unique, a chunk never holds more than its width.
+    The ranges lie between approximate quantiles, so values far from all others don't put the rest
+    into one chunk. Beyond ``QUANTILES`` chunks, each range between two quantiles is cut into equal widths.
+    Rows without a value are in the first chunk.
     """
-    lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
-    if lo is None:
+    n_chunks = math.ceil(df.agg(F.count(order_col)).first()[0] / max(1, rows_per_chunk))
+    if n_chunks <= 1:
         return df.withColumn(chunk_col, F.lit(0).cast("bigint"))
-    n_chunks = max(1, math.ceil(n / max(1, rows_per_chunk)))
-    width = max(1, math.ceil((hi - lo + 1) / n_chunks))
-    chunk = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
-    return df.withColumn(chunk_col, chunk)
+    ranges = min(n_chunks, QUANTILES)
+    cuts = df.agg(F.percentile_approx(order_col, [i / ranges for i in range(ranges + 1)], 100 * QUANTILES)).first()[0]
+    edges, parts = sorted(set(cuts)), math.ceil(n_chunks / ranges)
+    edges = edges if len(edges) > 1 else [edges[0], edges[0] + 1]
+
+    def chunk(first: int, last: int) -> Column:
+        if last - first > 1:
+            middle = (first + last) // 2
+            return F.when(F.col(order_col) < edges[middle], chunk(first, middle)).otherwise(chunk(middle, last))
+        width = max(1, math.ceil((edges[last] - edges[first]) / parts))
+        part = F.floor((F.col(order_col) - edges[first]) / width)
+        return first * parts + F.greatest(F.lit(0), F.least(part, F.lit(parts - 1)))
+
+    return df.withColumn(chunk_col, F.coalesce(chunk(0, len(edges) - 1), F.lit(0)).cast("bigint"))
 
 
 def time_chunk(ms_col: Column | str, width_ms: int) -> Column:

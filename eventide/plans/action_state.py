@@ -130,12 +130,9 @@ def user_aggregate(spark: SparkSession, base: str) -> DataFrame:
 def id_fields(record: tuple):
     """Caller code for ``user_flat_map``: one (seq, field, value) row per present id."""
     seq, user_id, item_id, category_id = record
-    if user_id is not None and user_id == user_id:
-        yield (seq, "user_id", int(user_id))
-    if item_id is not None and item_id == item_id:
-        yield (seq, "item_id", int(item_id))
-    if category_id is not None and category_id == category_id:
-        yield (seq, "category_id", int(category_id))
+    for field, value in (("user_id", user_id), ("item_id", item_id), ("category_id", category_id)):
+        if value is not None:
+            yield (seq, field, value)
 
 
 def user_flat_map(spark: SparkSession, base: str) -> DataFrame:

@@ -415,7 +415,8 @@ def stateful_flat_map(spark: SparkSession, base: str, root: str | None = None,
     """
     root = root or work_path(spark, "stateful-flat-map")
     src = (read_stream(spark, base, USER_ACTIONS_SCHEMA, glob).where(F.col("user_id").isNotNull())
-           .dropDuplicates(["seq"]).select("user_id", "seq", "item_id"))
+           .dropDuplicates(["seq"])
+           .select("user_id", "seq", F.col("item_id").cast("string")))  # numbers beside nulls would lose digits
 
     def step(key, batches, state):
         actions, last_item = state.get if state.exists else (0, None)

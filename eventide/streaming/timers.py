@@ -25,10 +25,6 @@ from eventide.streaming.microbatch import BatchState, SeenPositions, write_batch
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 VIEWS_SCHEMA = "window_end_ms long, item_id long, n long, clock timestamp"
-#: A clock that is past every window, in the shortened time of the timers.
-END_OF_INPUT = 9_000_000_000_000
-NO_WINDOW = -1
-
 Fire = Callable[[int, Iterator[tuple[int, int]]], pd.DataFrame]
 
 
@@ -43,10 +39,6 @@ class SumUntilTimer(StatefulProcessor):
         self.sums = handle.getMapState("sums", "item long", "n long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        if key[0] == NO_WINDOW:  # the end of the input only moves the clock
-            for _ in rows:
-                pass
-            return iter([])
         for frame in rows:
             for item, n in frame.groupby("item_id")["n"].sum().items():
                 held = self.sums.getValue((item,))
@@ -74,6 +66,17 @@ def sum_until_timer(views: DataFrame, fire: Fire, output_schema: str) -> DataFra
                                         outputMode="Append", timeMode="EventTime"))
 
 
+def waiting_sums(spark: SparkSession, checkpoint: str, fire: Fire, output_schema: str) -> DataFrame:
+    """What ``fire`` makes of the sums whose timer has not come yet. They stay in the state as they are."""
+    held = (spark.read.format("statestore").option("stateVarName", "sums").load(checkpoint)
+            .select("key.window_end_ms", F.col("user_map_key.item").alias("item"), F.col("user_map_value.n").alias("n")))
+
+    def rank(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return fire(int(key[0]), zip(rows["item"].tolist(), rows["n"].tolist()))
+
+    return held.groupBy("window_end_ms").applyInPandas(rank, output_schema)
+
+
 def top_items(n: int) -> Fire:
     """Caller code: the ``n`` items with most views; among equals, the smaller item first."""
     def fire(window_end_ms: int, sums: Iterator[tuple[int, int]]) -> pd.DataFrame:
@@ -92,8 +95,8 @@ def user_timer_process(spark: SparkSession, base: str, root: str | None = None,
 
     The first stream reads the log in ``seq`` order, drops repeats and records that come after
     their window closed, and stores each batch's views with the clock that it reached. The second
-    one adds them up in keyed state until the window's timer fires. ``finish`` moves the clock past
-    all windows at the end of the input.
+    one adds them up in keyed state until the window's timer fires. ``finish`` adds the windows that
+    are still open, as the end of the input would; a later run goes on with them.
     """
     root = root or work_path(spark, "timer-process")
     source = (read_stream(spark, base, USER_ACTIONS_SCHEMA, glob, max_files_per_trigger)
@@ -114,17 +117,15 @@ def user_timer_process(spark: SparkSession, base: str, root: str | None = None,
         clocks.write(batch_id, spark.createDataFrame([(clock,)], "max_t long"))
 
     run_batches(source, process, f"{root}/checkpoint")
-    if finish:
-        end = spark.createDataFrame([(NO_WINDOW, 0, 0)], "window_end_ms long, item_id long, n long")
-        write_batch_output(end.withColumn("clock", at(END_OF_INPUT)), f"{root}/views", 1 << 40)
-
     before = spark.conf.get(PROVIDER)
     spark.conf.set(PROVIDER, ROCKS_DB)  # map state and timers need it
     try:
         views = spark.readStream.schema(VIEWS_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/views")
-        ranked = sum_until_timer(views, top_items(n), HOT_OUTPUT_SCHEMA)
+        fire = top_items(n)
+        ranked = sum_until_timer(views, fire, HOT_OUTPUT_SCHEMA)
         (ranked.writeStream.format("parquet").option("path", f"{root}/ranked")
          .option("checkpointLocation", f"{root}/timers").trigger(availableNow=True).start().awaitTermination())
     finally:
         spark.conf.set(PROVIDER, before)
-    return spark.read.schema(HOT_OUTPUT_SCHEMA).parquet(f"{root}/ranked")
+    done = spark.read.schema(HOT_OUTPUT_SCHEMA).parquet(f"{root}/ranked")
+    return done.unionByName(waiting_sums(spark, f"{root}/timers", fire, HOT_OUTPUT_SCHEMA)) if finish else done
