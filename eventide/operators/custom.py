@@ -8,11 +8,13 @@ row-at-a-time through the JVM:
   add, merge and result steps, run as partial accumulators per map task that
   are shuffled and merged per key, so a hot key costs one partial per task;
 * ``window_process`` -- caller code receiving a key, its window bounds and the
-  window's rows.
+  window's rows in sorted chunks.
 """
 
 from __future__ import annotations
 
+import itertools
+import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
@@ -121,47 +123,38 @@ class ActionCount(Aggregator):
                      last_seq=("last_seq", "max")).reset_index()
 
 
+def _results(batches: Iterator[pd.DataFrame], group_cols: list[str],
+             fn: Callable[[tuple, Iterator[pd.DataFrame]], pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What ``fn(key, chunks)`` gives for each group of sorted rows. A batch is cut where the key changes."""
+    def runs() -> Iterator[tuple[tuple, pd.DataFrame]]:
+        for batch in batches:
+            for key, rows in batch.groupby(group_cols, sort=False, dropna=False):
+                yield tuple(None if pd.isna(value) else value for value in key), rows.drop(columns=["_window_start"])
+
+    for key, own in itertools.groupby(runs(), key=operator.itemgetter(0)):
+        yield fn(key, (rows.reset_index(drop=True) for _, rows in own))
+
+
 def window_process(df: DataFrame, keys: Sequence[str], ms_col: str, width_ms: int,
-                   fn: Callable[[tuple, int, int, pd.DataFrame], pd.DataFrame],
-                   schema: StructType | str) -> DataFrame:
-    """Hand ``fn(key, window_start_ms, window_end_ms, rows)`` every key's tumbling windows.
-
-    Rows are hash-partitioned by (key, window) and sorted within each task, and
-    each task streams its Arrow batches, cutting them into complete groups; so a
-    task holds at most one group plus one batch, and many small groups cost one
-    Python call each rather than one Arrow round trip each.  A single group is
-    still handed to ``fn`` whole, so choose keys and widths whose groups fit.
+                   fn: Callable[[tuple, int, int, Iterator[pd.DataFrame]], pd.DataFrame],
+                   schema: StructType | str, order: Sequence[str] = ()) -> DataFrame:
+    """Hand ``fn(key, window_start_ms, window_end_ms, chunks)`` every key's tumbling windows.
+
+    ``chunks`` yields the window's rows in parts, sorted by ``order``. Each part is at most one Arrow
+    batch, so a window may be far larger than a task's memory; ``fn`` may also stop early. Rows
+    are hash-partitioned by key and window, and many small windows share a task. A null key is None.
     """
-    keys = list(keys)
-    group_cols = keys + ["_window_start"]
+    group_cols = [*keys, "_window_start"]
     framed = df.withColumn("_window_start", floor_to(F.col(ms_col), width_ms))
-    sorted_groups = framed.repartition(*group_cols).sortWithinPartitions(*group_cols)
+    sorted_groups = framed.repartition(*group_cols).sortWithinPartitions(*group_cols, *order)
 
-    def emit(pdf: pd.DataFrame) -> list[pd.DataFrame]:
-        out = []
-        for key, rows in pdf.groupby(group_cols, sort=False, dropna=False):
-            *k, start = key
-            out.append(fn(tuple(k), int(start), int(start) + width_ms,
-                          rows.drop(columns=["_window_start"]).reset_index(drop=True)))
-        return out
+    def window(key: tuple, chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+        *own, start = key
+        return fn(tuple(own), int(start), int(start) + width_ms, chunks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-        for pdf in batches:
-            if held is not None:
-                pdf = pd.concat([held, pdf], ignore_index=True)
-            if pdf.empty:
-                continue
-            last = pdf.iloc[-1][group_cols]
-            is_last = (pdf[group_cols] == last.values).all(axis=1) | (
-                pdf[group_cols].isna() & last.isna().values).all(axis=1)
-            held = pdf[is_last]
-            done = emit(pdf[~is_last])
-            if done:
-                yield pd.concat(done, ignore_index=True)
-        if held is not None and not held.empty:
-            done = emit(held)
-            if done:
-                yield pd.concat(done, ignore_index=True)
+        found = _results(batches, group_cols, window)
+        while some := list(itertools.islice(found, 1000)):
+            yield pd.concat(some, ignore_index=True)
 
     return sorted_groups.mapInPandas(run, schema)

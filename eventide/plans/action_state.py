@@ -149,12 +149,16 @@ UNION ALL SELECT seq, 'category_id', category_id FROM a WHERE category_id IS NOT
 """
 
 
-def behavior_summary(key: tuple, start: int, end: int, rows: pd.DataFrame) -> pd.DataFrame:
+def behavior_summary(key: tuple, start: int, end: int, chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
     """Caller code for ``user_window_process``: one summary row per (behavior, hour)."""
-    return pd.DataFrame({
-        "behavior": [key[0]], "window_start_ms": [start], "window_end_ms": [end],
-        "actions": [len(rows)], "users": [rows["user_id"].nunique()],
-        "items": [rows["item_id"].nunique()], "first_seq": [int(rows["seq"].min())]})
+    actions, users, items, first_seq = 0, set(), set(), None
+    for rows in chunks:
+        actions += len(rows)
+        users.update(rows["user_id"].dropna())
+        items.update(rows["item_id"].dropna())
+        first_seq = rows["seq"].min() if first_seq is None else min(first_seq, rows["seq"].min())
+    return pd.DataFrame({"behavior": [key[0]], "window_start_ms": [start], "window_end_ms": [end], "actions": [actions],
+                         "users": [len(users)], "items": [len(items)], "first_seq": [int(first_seq)]})
 
 
 def user_window_process(spark: SparkSession, base: str) -> DataFrame:

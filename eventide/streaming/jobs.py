@@ -260,8 +260,8 @@ def windowed_word_count_sink(spark: SparkSession, base: str, root: str | None =
     Counts are added per (window, word), so the order and size of batches don't matter. Once a run
     has read all new input, ``deliver(rows, number)`` gets the windows that are finished (all of them
     with ``finish``) and were not delivered before, for example to append them to a database table.
-    A crash during a delivery repeats it; a rerun without new input delivers nothing. Lines that
-    arrive for a delivered window only change the returned table.
+    A crash during a delivery repeats it; a rerun without new input delivers nothing. If more lines
+    arrive for a delivered window, its words are delivered again with what they gained, so sums stay complete.
     """
     root = root or work_path(spark, "word-windows")
     source = read_stream(spark, base, TEXT_LINES_SCHEMA, glob, max_files_per_trigger)
@@ -278,18 +278,20 @@ def windowed_word_count_sink(spark: SparkSession, base: str, root: str | None =
     counts = table.read().select("window_start_ms", (F.col("window_start_ms") + width_ms).alias("window_end_ms"),
                                  "word", "count")
     if deliver is not None:
-        delivered = BatchState(spark, f"{root}/delivered", "window_start_ms long")
-        last = delivered.newest()
-        done = delivered.read_before()
-        new = counts.join(done, "window_start_ms", "left_anti").select(*counts.columns)
+        delivered = DeltaTable(spark, f"{root}/delivered", table.schema, table.merge)
+        done = delivered.read().withColumnRenamed("count", "done")
+        new = (counts.join(done, ["window_start_ms", "word"], "left")
+               .withColumn("count", F.col("count") - F.coalesce("done", F.lit(0))).where("count > 0").select(*counts.columns))
         if not finish:
             clock = _scalar(counts.agg(F.max("window_start_ms")))
             new = new.where(F.col("window_end_ms") <= F.lit(clock))
         if not new.isEmpty():
-            number = 0 if last is None else last + 1
-            windows = done.unionByName(new.select("window_start_ms").distinct())
+            number = delivered.next_batch()
+            path = f"{root}/delivery/{number}-{uuid.uuid4().hex[:8]}"  # the rows handed over are the rows noted
+            new.write.parquet(path)
+            new = spark.read.parquet(path)
             deliver(new, number)
-            delivered.write(number, windows)
+            delivered.add(number, new.select("window_start_ms", "word", "count"))
     return counts
 
 
