@@ -3,6 +3,7 @@
 import html
 import os
 import re
+import time
 
 from eventide.llm import templates
 from tests.llm.conftest import prose
@@ -66,3 +67,36 @@ def test_pages_table(spark, sf001):
         blocks = [" ".join(html.unescape(re.sub("<br>", " ", re.sub("</?b>", "", part))).split())
                   for part in re.split("</?(?:h1|p)>", inner)]
         assert row.text == "\n\n".join(filter(None, blocks))
+
+
+def test_wrappers_and_missing_tags(spark):
+    """Made-up pages whose wrappers are named after what the page has, or whose head is never closed."""
+    story = f"<h1>Title</h1><p>{prose(1, 60)}</p>"
+    text = f"Title\n\n{prose(1, 60)}"
+    for page in (f"<html><head><title>x</title><body><article>{story}</article><footer>us</footer></body></html>",
+                 f"<head><meta charset=a><div id=top>{story}</div>",
+                 f"<body><div class='layout has-sidebar'><article>{story}</article><div class=sidebar>More</div></div></body>",
+                 f"<body><div class=ad-free><article>{story}</article></div><div class='ad box'>Buy</div></body>",
+                 f"<body><form action=/><nav>Home</nav><div>{story}</div><select><option>1</select></form></body>",
+                 f"<body><div class=menu-page>{story}</div><div class=comments><h1>Comments</h1>{prose(3, 300)}</div></body>"):
+        assert templates.article_text(page, []) == text, page
+
+
+def test_one_page_without_the_text_element(spark):
+    """On this made-up host the heading and the lead lie outside the fullest element, and one page has another layout."""
+    def page(i):
+        post = f"<h1>Title {i}</h1><div class=lead>{prose(i, 9)}</div><div class=entry><p>{prose(i + 100, 60)}</p></div>"
+        return (f"<html><body><div class=top>{prose(i + 200, 6)}</div><div class=post>{post}</div><div class=low>{prose(i + 300, 5)}</div></body></html>",
+                f"Title {i}\n\n{prose(i, 9)}\n\n{prose(i + 100, 60)}")
+
+    made = [page(i) for i in range(30)] + [(f"<html><body><p>{prose(999, 20)}</p></body></html>", prose(999, 20))]
+    frame = spark.createDataFrame([(i, f"http://one.example/{i}", text) for i, (text, _) in enumerate(made)],
+                                  "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in templates.extract_articles(frame).collect()} == {i: text for i, (_, text) in enumerate(made)}
+
+
+def test_broken_markup_takes_linear_time():
+    for part in ("<p ", "<i>", "<div>", "</b>", "<p \"", "<!", "<div><b></i>"):
+        start = time.process_time()
+        templates.article_text(part * (300_000 // len(part)), [])
+        assert time.process_time() - start < 10, part
