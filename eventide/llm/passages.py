@@ -2,7 +2,8 @@
 
 A passage is repeated if ``min_words`` words in a row occur elsewhere, without regard to case,
 spacing and the punctuation around words. The occurrence with the smallest document id and position
-stays, all later ones are cut in their full length.
+stays, all later ones are cut in their full length. In a text that repeats itself, an occurrence that
+overlaps the one that stays is no later one.
 
 Comparing every window of that many words would mean a row per word. So each window is first
 reduced to its anchor, the smallest hash of the ``ANCHOR``-word sequences in it. Neighbouring
@@ -146,9 +147,10 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
         F.collect_set("anchor").alias("anchors")), "common-anchors")
     found = saved(texts.join(wanted, "row_key").mapInArrow(
         functools.partial(_window_batches, min_words), "row_key long, doc_id long, word int, digest long"), "text-windows")
-    first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "row_key", "word")).alias("first"),
+    first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "word")).alias("first"),
                                         F.count("*").alias("n")).where("n > 1").select("digest", "first")
-    later = found.join(first, "digest").where("not (row_key = first.row_key and word = first.word)")
+    kept = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("word") < F.col("first.word") + min_words)
+    later = found.join(first, "digest").where(~kept)
     return later.groupBy("row_key").agg(
         F.sort_array(F.collect_list(F.struct("word", "first.doc_id"))).alias("found")).mapInArrow(
         functools.partial(_passage_batches, min_words),

@@ -52,3 +52,10 @@ def test_different_short_sentences_between_repeated_ones_stay(spark, make_docume
     one, other = f"{prose(930, 20)}.", f"{prose(931, 20)}."
     texts = [f"{one} {prose(932, 2)}. {other}", f"{one} {prose(933, 2)}. {other}"]
     assert {r.text for r in passages.remove_repeated(make_documents(texts)).collect()} == set(texts)
+
+
+def test_a_line_that_repeats_keeps_one_whole_passage(spark, make_documents):
+    """The first thirty words are the passage that stays; another document has only repeats."""
+    line = prose(940, 10)
+    rows = {r.doc_id: r.text for r in passages.remove_repeated(make_documents(["\n".join([line] * 8), "\n".join([line] * 8)])).collect()}
+    assert rows == {0: "\n".join([line] * 3), 1: ""}
