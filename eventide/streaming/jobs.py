@@ -30,8 +30,7 @@ from eventide.session import work_path
 from eventide.sources.files import read_csv_stream
 from eventide.sources.kafka import decode_frame, kafka_stream
 from eventide.sources.tables import FEED_MESSAGES_SCHEMA, TEXT_LINES_SCHEMA, USER_ACTIONS_SCHEMA
-from eventide.streaming.microbatch import (BatchState, DeltaTable, SeenPositions, read_outputs,
-                                           write_batch_output)
+from eventide.streaming.microbatch import BatchState, SeenPositions, path_exists, read_outputs, write_batch_output
 
 FINAL_BATCH = 1 << 40
 
@@ -168,25 +167,34 @@ def behavior_window_counts_stream(spark: SparkSession, base: str, root: str | No
 
 # ---------------------------------------------------------------- keyed tables
 
+def kept_in_state(table: DataFrame, checkpoint: str) -> DataFrame:
+    """Brings a streaming ``groupBy(...).agg(...)`` up to date and returns all of its rows.
+
+    The rows live in Spark's state store alone, which commits them together with the progress of the
+    input. So a batch that runs again changes nothing, and a batch costs what its own keys cost. Each
+    aggregate must be a ``sum``, ``count``, ``min`` or ``max``, whose state is its result.
+    """
+    spark = table.sparkSession
+    (table.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    if not path_exists(spark, f"{checkpoint}/state"):  # there was no input yet
+        return spark.createDataFrame([], table.schema)
+    return spark.read.format("statestore").load(checkpoint).select("key.*", "value.*").toDF(*table.columns)
+
+
 def state_table(spark: SparkSession, base: str, root: str | None = None,
                 glob: str | None = "user_actions.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A table of each user's latest action (largest ``seq``), kept current by the stream.
 
-    Each micro-batch adds one row per user that it holds; reading keeps the largest ``seq``, so
-    replays and any order of the input give the same table.
+    Of any records the one with the largest ``seq`` stays, so repeats and any order of the input give
+    the same table.
     """
     root = root or work_path(spark, "latest-action")
     source = (read_stream(spark, base, USER_ACTIONS_SCHEMA, glob, max_files_per_trigger)
               .where(F.col("user_id").isNotNull()))
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return (rows.groupBy("user_id").agg(F.max_by(F.struct("seq", "item_id", "behavior", "ts"), "seq").alias("r"))
-                .select("user_id", "r.*"))
-
-    table = DeltaTable(spark, f"{root}/table", "user_id long, seq long, item_id long, behavior string, ts long", latest)
-    run_batches(source, lambda batch, batch_id: table.add(batch_id, batch), f"{root}/checkpoint")
-    return table.read()
+    latest = source.groupBy("user_id").agg(F.max(F.struct("seq", "item_id", "behavior", "ts")).alias("latest"))
+    return kept_in_state(latest, f"{root}/checkpoint").select("user_id", "latest.*")
 
 
 STATE_TABLE_SQL = """
@@ -201,25 +209,18 @@ def resumable_word_totals(spark: SparkSession, base: str, root: str | None = Non
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Running total of counts per word over the word feed, as a resumable job.
 
-    Each run reads only new files. The offsets applied so far are kept per topic partition, so a
-    record counts once however late it is delivered again, and totals don't depend on the order or
-    the size of batches.
+    Each run reads only new files. Spark's state holds the offsets that were counted, so a record
+    counts once however late it is delivered again, and totals don't depend on the order or the size
+    of batches.
     """
     root = root or work_path(spark, "word-totals")
     source = (read_stream(spark, base, FEED_MESSAGES_SCHEMA, glob, max_files_per_trigger)
-              .where(F.col("topic") == "word-events").select("partition", "offset", "value"))
-    seen = SeenPositions(spark, f"{root}/seen", "offset", "partition int")
-    table = DeltaTable(spark, f"{root}/table", "word string, total long",
-                       lambda rows: rows.groupBy("word").agg(F.sum("total").alias("total")))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = seen.fresh(batch, batch_id).select(parse_object(payload_text("value")).alias("o"))
-        words = parsed.select(text_field(F.col("o"), "word").alias("word"),
-                              integer_field(F.col("o"), "count").alias("total"))
-        table.add(batch_id, words.where("word is not null and total is not null"))
-
-    run_batches(source, process, f"{root}/checkpoint")
-    return table.read()
+              .where(F.col("topic") == "word-events"))
+    parsed = source.select("partition", "offset", parse_object(payload_text("value")).alias("o"))
+    words = parsed.select("partition", "offset", text_field(F.col("o"), "word").alias("word"),
+                          integer_field(F.col("o"), "count").alias("count"))
+    counted = words.where("word is not null and count is not null").dropDuplicates(["partition", "offset"])
+    return kept_in_state(counted.groupBy("word").agg(F.sum("count").alias("total")), f"{root}/checkpoint")
 
 
 RECORDS_SCHEMA = "topic string, partition int, offset long, kafka_ts timestamp, key_text string, value_text string"
@@ -232,20 +233,17 @@ def consume_topics(spark: SparkSession, base: str, root: str | None = None,
     """Consumes topics from their earliest offsets and stores each record once, decoded as text.
 
     With ``bootstrap_servers`` the records come from Kafka, otherwise from Parquet files of the same
-    form. The checkpoint under ``root`` commits the offsets read, so a rerun goes on after them.
+    form, where a record may be repeated. The checkpoint under ``root`` commits the offsets read, so a
+    rerun goes on after them.
     """
     root = root or work_path(spark, "topic-records")
     if bootstrap_servers:
         source = kafka_stream(spark, bootstrap_servers, topics).withColumnRenamed("timestamp", "kafka_ts")
     else:
         source = read_stream(spark, base, FEED_MESSAGES_SCHEMA, glob, max_files_per_trigger).where(
-            F.col("topic").isin(*topics))
-    seen = SeenPositions(spark, f"{root}/seen", "offset", "topic string, partition int")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch_output(decode_frame(seen.fresh(batch, batch_id), "kafka_ts"), f"{root}/records", batch_id)
-
-    run_batches(source, process, f"{root}/checkpoint")
+            F.col("topic").isin(*topics)).dropDuplicates(["topic", "partition", "offset"])
+    (decode_frame(source, "kafka_ts").writeStream.format("parquet").option("path", f"{root}/records")
+     .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination())
     return read_outputs(spark, f"{root}/records", RECORDS_SCHEMA)
 
 
@@ -265,33 +263,30 @@ def windowed_word_count_sink(spark: SparkSession, base: str, root: str | None =
     """
     root = root or work_path(spark, "word-windows")
     source = read_stream(spark, base, TEXT_LINES_SCHEMA, glob, max_files_per_trigger)
-    table = DeltaTable(spark, f"{root}/table", "window_start_ms long, word string, count long",
-                       lambda rows: rows.groupBy("window_start_ms", "word").agg(F.sum("count").alias("count")))
     start = floor_to(timestamp_to_ms("arrival"), width_ms).alias("window_start_ms")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.where(F.col("line").isNotNull() & (F.col("line") != ""))
-        table.add(batch_id, lines.select(start, F.explode(space_tokens(F.col("line"))).alias("word"),
-                                         F.lit(1).cast("long").alias("count")))
-
-    run_batches(source, process, f"{root}/checkpoint")
-    counts = table.read().select("window_start_ms", (F.col("window_start_ms") + width_ms).alias("window_end_ms"),
-                                 "word", "count")
+    words = (source.where(F.col("line").isNotNull() & (F.col("line") != ""))
+             .select(start, F.explode(space_tokens(F.col("line"))).alias("word")))
+    counts = kept_in_state(words.groupBy("window_start_ms", "word").agg(F.count(F.lit(1)).alias("count")),
+                           f"{root}/checkpoint")
+    counts = counts.select("window_start_ms", (F.col("window_start_ms") + width_ms).alias("window_end_ms"),
+                           "word", "count")
     if deliver is not None:
-        delivered = DeltaTable(spark, f"{root}/delivered", table.schema, table.merge)
-        done = delivered.read().withColumnRenamed("count", "done")
+        delivered = read_outputs(spark, f"{root}/delivered",
+                                 "window_start_ms long, word string, count long, batch_id long")
+        done = delivered.groupBy("window_start_ms", "word").agg(F.sum("count").alias("done"))
         new = (counts.join(done, ["window_start_ms", "word"], "left")
                .withColumn("count", F.col("count") - F.coalesce("done", F.lit(0))).where("count > 0").select(*counts.columns))
         if not finish:
             clock = _scalar(counts.agg(F.max("window_start_ms")))
             new = new.where(F.col("window_end_ms") <= F.lit(clock))
         if not new.isEmpty():
-            number = delivered.next_batch()
+            last = _scalar(delivered.agg(F.max("batch_id")))
+            number = 0 if last is None else last + 1
             path = f"{root}/delivery/{number}-{uuid.uuid4().hex[:8]}"  # the rows handed over are the rows noted
             new.write.parquet(path)
             new = spark.read.parquet(path)
             deliver(new, number)
-            delivered.add(number, new.select("window_start_ms", "word", "count"))
+            write_batch_output(new.select("window_start_ms", "word", "count"), f"{root}/delivered", number)
     return counts
 
 
@@ -382,11 +377,11 @@ def user_sink(spark: SparkSession, base: str, root: str | None = None,
     """
     root = root or work_path(spark, "user-sink")
     target = f"{root}/delivered"
-    source = read_stream(spark, base, USER_ACTIONS_SCHEMA, glob, max_files_per_trigger).select("seq", "behavior")
-    seen = SeenPositions(spark, f"{root}/seen", "seq")
+    source = read_stream(spark, base, USER_ACTIONS_SCHEMA, glob, max_files_per_trigger).select(
+        "seq", "behavior").dropDuplicates(["seq"])
 
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        return seen.fresh(batch, batch_id).groupBy("behavior").agg(F.count(F.lit(1)).alias("actions"))
+    def prepare(batch: DataFrame, _batch_id: int) -> DataFrame:
+        return batch.groupBy("behavior").agg(F.count(F.lit(1)).alias("actions"))
 
     def writer(batch_id: int, partition: int, rows: Iterator) -> None:
         lines = [json.dumps({"batch_id": batch_id, "behavior": r["behavior"], "actions": r["actions"]}) for r in rows]

@@ -157,21 +157,15 @@ def test_word_counts_in_a_database_do_not_repeat(spark, odd, scratch):
         assert_same(got, odd, tx.WORD_COUNT_PAIRS_SQL)
 
 
-def test_a_repeated_batch_changes_nothing(spark, scratch):
-    """A batch that was stored but not committed by the stream is processed again under its number."""
-    from eventide.streaming.microbatch import DeltaTable, SeenPositions
-    table = DeltaTable(spark, f"{scratch}/table", "k string, n long",
-                       lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), compact_every=2)
+def test_positions_of_a_repeated_batch_are_fresh_again(spark, scratch):
+    from eventide.streaming.microbatch import SeenPositions
     seen = SeenPositions(spark, f"{scratch}/seen", "at", "log string", span=3)
     batches = [[("a", 1), ("a", 2), ("b", 1)], [("a", 2), ("a", 7), ("a", 3)], [("b", 1), ("a", 8), (None, 1)]]
     fresh = []
     for number in (0, 0, 1, 1, 2, 2):
         batch = spark.createDataFrame(batches[number], "log string, at long")
-        rows = seen.fresh(batch, number)
-        fresh.append(sorted(map(tuple, rows.collect()), key=str))
-        table.add(number, rows.select(F.col("log").alias("k"), F.lit(1).cast("long").alias("n")))
+        fresh.append(sorted(map(tuple, seen.fresh(batch, number).collect()), key=str))
     assert fresh[::2] == fresh[1::2] == [[("a", 1), ("a", 2), ("b", 1)], [("a", 3), ("a", 7)], [("a", 8), (None, 1)]]
-    assert {r.k: r.n for r in table.read().collect()} == {"a": 5, "b": 1, None: 1}
 
 
 def test_behavior_windows_are_appended_once(spark, odd, scratch):
