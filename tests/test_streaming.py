@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans import action_order as ao
 from eventide.plans import text as tx
+from eventide.sources.tables import USER_ACTIONS_SCHEMA
 from eventide.streaming import jobs
 from tests.util import assert_same, normalized
 
@@ -100,6 +101,18 @@ def test_user_sink(spark, odd, scratch):
     assert total == spark.read.parquet(os.path.join(odd, "user_actions.parquet")).dropDuplicates(["seq"]).count()
 
 
+def actions_in_files(spark, scratch):
+    """Nine actions as a table of three files."""
+    rows = [(seq, seq % 3, 7 + seq % 2, 1, "buy" if seq == 5 else "pv", 600 + seq) for seq in range(9)]
+    spark.createDataFrame(rows, USER_ACTIONS_SCHEMA).repartition(3).write.parquet(f"{scratch}/user_actions.parquet")
+
+
+def test_a_table_stored_as_several_files_is_streamed_whole(spark, scratch):
+    actions_in_files(spark, scratch)
+    got = jobs.user_sink(spark, scratch, root=f"{scratch}/sink").groupBy("behavior").agg(F.sum("actions"))
+    assert {tuple(row) for row in got.collect()} == {("pv", 8), ("buy", 1)}
+
+
 def test_user_timer_process_ranks_like_the_hot_items_stream(spark, odd, scratch):
     from eventide.streaming import timers
     before = spark.conf.get(timers.PROVIDER)
