@@ -113,6 +113,13 @@ def test_a_table_stored_as_several_files_is_streamed_whole(spark, scratch):
     assert {tuple(row) for row in got.collect()} == {("pv", 8), ("buy", 1)}
 
 
+def test_timers_fire_for_a_table_in_several_files(spark, scratch):
+    from eventide.streaming import timers
+    actions_in_files(spark, scratch)
+    ranked = timers.user_timer_process(spark, scratch, root=f"{scratch}/timers").where("window_end_ms = 900000")
+    assert sorted(tuple(row)[1:] for row in ranked.collect()) == [(1, 7, 5), (2, 8, 3)]
+
+
 def test_user_timer_process_ranks_like_the_hot_items_stream(spark, odd, scratch):
     from eventide.streaming import timers
     before = spark.conf.get(timers.PROVIDER)
