@@ -120,6 +120,14 @@ def test_timers_fire_for_a_table_in_several_files(spark, scratch):
     assert sorted(tuple(row)[1:] for row in ranked.collect()) == [(1, 7, 5), (2, 8, 3)]
 
 
+def test_timers_and_closed_windows_rank_alike_for_a_table_in_several_files(spark, scratch):
+    from eventide.streaming import timers
+    actions_in_files(spark, scratch)
+    by_timer = timers.user_timer_process(spark, scratch, root=f"{scratch}/timers").collect()
+    by_window = jobs.hot_items_stream(spark, scratch, root=f"{scratch}/windows").collect()
+    assert len(by_timer) == 8 and normalized(by_timer) == normalized(by_window)
+
+
 def test_user_timer_process_ranks_like_the_hot_items_stream(spark, odd, scratch):
     from eventide.streaming import timers
     before = spark.conf.get(timers.PROVIDER)
