@@ -12,7 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import HOUR_MS, seconds_to_ms
@@ -24,54 +25,47 @@ from eventide.sources.tables import user_actions
 ROWS_PER_CHUNK = 1_000_000
 
 
-def _carry_maps(chunk_totals: DataFrame) -> DataFrame:
-    """Per chunk, each key's total over all earlier chunks (one small ordered scan).
+def _carried_totals(chunk_totals: DataFrame) -> DataFrame:
+    """Per chunk and key ``k`` seen before it, the total ``v`` over all earlier chunks.
 
-    The input has one row per (chunk, key) present, i.e. about one row per
-    ``rows_per_chunk`` records and key.
+    ``chunk_totals`` has one row per chunk and key in it, about a millionth of the records for each key.
     """
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        if pdf.empty:
-            return
-        running: dict[str, int] = {}
-        chunks, maps = [], []
-        for chunk, part in pdf.sort_values("_chunk").groupby("_chunk", sort=True):
-            chunks.append(chunk)
-            maps.append(dict(running))
-            for k, v in zip(part["k"], part["v"]):
-                running[k] = running.get(k, 0) + int(v)
-        yield pd.DataFrame({"_chunk": chunks, "carry": maps})
-
-    return (chunk_totals.coalesce(1)
-            .mapInPandas(scan, "_chunk long, carry map<string,long>"))
+    chunks, keys = chunk_totals.select("_chunk").distinct(), chunk_totals.select("k").distinct()
+    before = Window.partitionBy("k").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    every = chunks.crossJoin(keys).join(chunk_totals, ["_chunk", "k"], "left")
+    return every.select("_chunk", "k", F.sum("v").over(before).alias("v")).where("v is not null")
+
+
+def _growing_maps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The running totals after each record. Rows come by chunk, first the totals that it starts from."""
+    chunk, running = None, {}
+    for batch in batches:
+        seqs, ends, keys, totals = [], [0], [], []
+        for own, carried, seq, k, v in zip(*(batch[name].to_pylist() for name in ("_chunk", "carried", "seq", "k", "v"))):
+            if own != chunk:
+                chunk, running = own, {}
+            running[k] = running.get(k, 0) + v
+            if not carried:
+                seqs.append(seq)
+                keys.extend(running)
+                totals.extend(running.values())
+                ends.append(len(keys))
+        maps = pa.MapArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys, pa.string()), pa.array(totals, pa.int64()))
+        yield pa.record_batch([pa.array(seqs, pa.int64()), maps], names=["seq", "totals"])
 
 
 def running_key_totals(df: DataFrame, key: str, value: str, rows_per_chunk: int) -> DataFrame:
     """Add ``totals``: after each row (in ``seq`` order), a map from every key seen
-    so far to the running sum of ``value`` over that key's rows."""
-    chunked = ordered.range_chunk(df, "seq", rows_per_chunk, "_chunk")
-    totals = chunked.groupBy("_chunk", F.col(key).alias("k")).agg(
-        F.sum(value).cast("bigint").alias("v"))
-    carry = _carry_maps(totals)
-
-    def scan_chunk(rows: pd.DataFrame, carry_rows: pd.DataFrame) -> pd.DataFrame:
-        if rows.empty:
-            return pd.DataFrame({"seq": [], "totals": []})
-        running = dict(carry_rows["carry"].iloc[0]) if len(carry_rows) else {}
-        rows = rows.sort_values("seq")
-        out = []
-        for k, v in zip(rows["_k"], rows["_v"]):
-            running[k] = running.get(k, 0) + int(v)
-            out.append(dict(running))
-        return pd.DataFrame({"seq": rows["seq"].to_numpy(), "totals": out})
-
-    body = chunked.select("seq", "_chunk", F.col(key).alias("_k"), F.col(value).alias("_v"))
-    return (body.groupBy("_chunk").cogroup(carry.groupBy("_chunk"))
-                .applyInPandas(scan_chunk, "seq long, totals map<string,long>"))
+    so far to the running sum of ``value`` over that key's rows.
+
+    A task reads its chunks in order and holds one batch of maps at a time.
+    """
+    chunked = ordered.range_chunk(df, "seq", rows_per_chunk, "_chunk").select(
+        "_chunk", F.lit(False).alias("carried"), "seq", F.col(key).alias("k"), F.col(value).cast("bigint").alias("v"))
+    carried = _carried_totals(chunked.groupBy("_chunk", "k").agg(F.sum("v").alias("v"))).select(
+        "_chunk", F.lit(True).alias("carried"), F.lit(None).cast("bigint").alias("seq"), "k", "v")
+    in_order = chunked.unionByName(carried).repartition("_chunk").sortWithinPartitions("_chunk", F.desc("carried"), "seq")
+    return in_order.mapInArrow(_growing_maps, "seq long, totals map<string,long>")
 
 
 def latest_value_map(spark: SparkSession, base: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:

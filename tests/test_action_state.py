@@ -1,5 +1,7 @@
+import pyarrow as pa
 import pytest
 
+from eventide.operators import custom
 from eventide.plans import action_state as st
 from eventide.plans import clickstream as cs
 from tests.util import assert_same
@@ -33,7 +35,6 @@ def test_user_aggregate(spark, request, scale):
 
 def test_user_aggregate_ignores_partitioning(spark, odd):
     spread = cs.user_aggregate_input(spark, odd).repartition(13)
-    from eventide.operators import custom
     many = custom.aggregate_by_key(spread, custom.ActionCount()).collect()
     one = custom.aggregate_by_key(spread.coalesce(1), custom.ActionCount()).collect()
     assert sorted(many) == sorted(one)
@@ -62,3 +63,18 @@ def test_loop_with_column_steps_matches(spark, sf0001):
     for i, v in enumerate([0, 1, 2, 7, -1, -6, 40]):
         want = ((v % 2) - 2, v // 2 + 1) if v >= 0 else (v - 2, 1)
         assert rows[i] == want
+
+
+def test_running_maps_are_made_batch_by_batch():
+    names = ["_chunk", "carried", "seq", "k", "v"]
+    batches = [pa.record_batch(dict(zip(names, columns))) for columns in (
+        ([0, 0], [True, False], [None, 1], ["a", "b"], [5, 2]), ([0, 1], [False, False], [2, 3], ["a", "b"], [1, 4]))]
+    made = st._growing_maps(iter(batches))
+    assert next(made).to_pylist() == [{"seq": 1, "totals": [("a", 5), ("b", 2)]}]
+    assert next(made).to_pylist() == [{"seq": 2, "totals": [("a", 6), ("b", 2)]}, {"seq": 3, "totals": [("b", 4)]}]
+
+
+def test_running_maps_carry_keys_over_chunks_without_them(spark):
+    rows = spark.createDataFrame([(i, "a" if i < 2 else "b", 1) for i in range(9)], "seq long, k string, v int")
+    got = {r.seq: r.totals for r in st.running_key_totals(rows, "k", "v", rows_per_chunk=2).collect()}
+    assert got == {0: {"a": 1}, 1: {"a": 2}} | {i: {"a": 2, "b": i - 1} for i in range(2, 9)}
