@@ -68,42 +68,53 @@ class Aggregator:
         return merged
 
 
-def _merge_stream(batches: Iterator[pd.DataFrame], agg: Aggregator, first) -> pd.DataFrame | None:
-    """Fold a task's batches into one accumulator frame, merging as it goes, so a
-    task holds one accumulator per key it has seen rather than its input."""
-    acc = None
-    for pdf in batches:
-        if not len(pdf):
-            continue
-        step = first(pdf)
-        acc = step if acc is None else agg.merge(pd.concat([acc, step], ignore_index=True))
-    return acc
+#: Accumulators that a task gathers before it merges them or passes them on.
+GATHERED = 500_000
+
+
+def _gathered(frames: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """The frames put together to at least ``rows`` rows each, but for the last."""
+    held, size = [], 0
+    for frame in frames:
+        held.append(frame)
+        size += len(frame)
+        if size >= rows:
+            yield pd.concat(held, ignore_index=True)
+            held, size = [], 0
+    if size:
+        yield pd.concat(held, ignore_index=True)
 
 
 def aggregate_by_key(df: DataFrame, agg: Aggregator, num_partitions: int | None = None) -> DataFrame:
     """Run ``agg`` per key: partial accumulators per map task, merged after one shuffle.
 
-    Both phases are vectorized per task (``mapInPandas``): map tasks emit one
-    accumulator per key they saw, the accumulators are hash-partitioned by key,
-    and each reduce task merges all of its keys with one pandas group-by.  A
-    hot key therefore reaches its reduce task as one row per map task.
+    Both phases are vectorized per task (``mapInPandas``). Map tasks merge the accumulators of
+    ``GATHERED`` rows at a time, so a hot key reaches its reduce task as a few rows per map task. There
+    they come sorted by key: a key is finished when the next one begins, and a task never holds all of its keys.
     """
     keys = list(agg.keys)
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = _merge_stream(batches, agg, agg.create_add)
-        if acc is not None:
-            yield acc
+        added = (agg.create_add(batch) for batch in batches if len(batch))
+        for accumulators in _gathered(added, GATHERED):
+            yield agg.merge(accumulators)
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = _merge_stream(batches, agg, agg.merge)
-        if acc is not None:
-            yield agg.result(acc)
+        open_key = None
+        for rows in _gathered(batches, GATHERED // 10):
+            rows = rows if open_key is None else pd.concat([open_key, rows], ignore_index=True)
+            key = rows.groupby(keys, sort=False, dropna=False).ngroup()
+            last = key == key.iloc[-1]
+            if not last.all():
+                yield agg.result(agg.merge(rows[~last]))
+            open_key = agg.merge(rows[last])
+        if open_key is not None:
+            yield agg.result(open_key)
 
     partials = df.mapInPandas(partial, agg.accumulator_schema)
     shuffled = (partials.repartition(num_partitions, *keys) if num_partitions
                 else partials.repartition(*keys))
-    return shuffled.mapInPandas(final, agg.result_schema)
+    return shuffled.sortWithinPartitions(*keys).mapInPandas(final, agg.result_schema)
 
 
 class ActionCount(Aggregator):
