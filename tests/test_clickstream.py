@@ -42,3 +42,9 @@ def test_approx_distinct_within_error(spark, request, scale):
         assert abs(est - n) <= max(0.15 * n, 2)
         close += abs(est - n) <= max(0.05 * n, 1)
     assert close >= 0.99 * len(exact)
+
+
+def test_viewers_of_a_busy_hour_are_all_counted(spark, scratch):
+    views = spark.range(3000).selectExpr("id AS seq", "id AS user_id", "7L AS item_id", "1 AS category_id", "'pv' AS behavior", "60L AS ts")
+    views.write.parquet(f"{scratch}/user_actions.parquet")
+    assert cs.approx_distinct_users_per_item_hour(spark, scratch).collect() == [(7, 0, 3000)]
