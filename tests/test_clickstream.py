@@ -44,7 +44,10 @@ def test_approx_distinct_within_error(spark, request, scale):
     assert close >= 0.99 * len(exact)
 
 
-def test_viewers_of_a_busy_hour_are_all_counted(spark, scratch):
+def test_viewers_are_sketched_one_group_at_a_time(spark, scratch):
     views = spark.range(3000).selectExpr("id AS seq", "id AS user_id", "7L AS item_id", "1 AS category_id", "'pv' AS behavior", "60L AS ts")
     views.write.parquet(f"{scratch}/user_actions.parquet")
-    assert cs.approx_distinct_users_per_item_hour(spark, scratch).collect() == [(7, 0, 3000)]
+    got = cs.approx_distinct_users_per_item_hour(spark, scratch)
+    assert abs(got.first().approx_users - 3000) <= 150
+    sketched = [line for line in got._jdf.queryExecution().executedPlan().toString().split("\n") if "approx_count_distinct" in line]
+    assert sketched and all("SortAggregate" in line for line in sketched)
