@@ -42,7 +42,8 @@ def range_chunk(df: DataFrame, order_col: str, rows_per_chunk: int = 1_000_000,
     """
     n_chunks = math.ceil(df.agg(F.count(order_col)).first()[0] / max(1, rows_per_chunk))
     if n_chunks <= 1:
-        return df.withColumn(chunk_col, F.lit(0).cast("bigint"))
+        # 0, yet no constant: Spark drops constants from the keys of a group, and rows dealt by them would move again
+        return df.withColumn(chunk_col, F.coalesce(F.pmod(F.col(order_col), F.lit(1)), F.lit(0)).cast("bigint"))
     ranges = min(n_chunks, QUANTILES)
     cuts = df.agg(F.percentile_approx(order_col, [i / ranges for i in range(ranges + 1)], 100 * QUANTILES)).first()[0]
     edges, parts = sorted(set(cuts)), math.ceil(n_chunks / ranges)

@@ -11,7 +11,7 @@ task.  ``rows_per_chunk`` bounds the rows a chunk holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import HOUR_MS, MINUTE_MS, floor_to, seconds_to_ms
@@ -379,22 +379,30 @@ GROUP BY e.item_id, e.end_number
 SESSION_CHUNK_MS = HOUR_MS
 
 
-def _sessions(df: DataFrame, keys: list[str], t_col: str, reach_col: str,
-              chunk_ms: int) -> DataFrame:
-    """Number each key's sessions: a row starts a new session when its time is
-    beyond the largest ``reach`` of the key's earlier rows (ordered by time, then
-    ``seq``).  Both scans are chunked by time, so a robot user's rows spread
-    over one task per chunk."""
-    df = df.withColumn("_chunk", ordered.time_chunk(t_col, chunk_ms))
-    order = [F.col(t_col), F.col("seq")]
-    reach = ordered.prefix_aggregate(df, reach_col, "max", order, "_chunk", keys,
-                                     inclusive=False, out="_reach_before")
-    flagged = reach.withColumn(
-        "_new", F.when(F.col("_reach_before").isNull()
-                       | (F.col(t_col) > F.col("_reach_before")), 1).otherwise(0))
-    numbered = ordered.prefix_aggregate(flagged, "_new", "sum", order, "_chunk", keys,
-                                        inclusive=True, out="session_no")
-    return numbered.drop("_chunk", "_reach_before", "_new")
+def _sessions(actions: DataFrame, gap: Column, chunk_ms: int) -> DataFrame:
+    """Each user's sessions: actions whose covers ``[t, t + gap]`` overlap or touch, directly or through others.
+
+    The actions of a user in one chunk of time are joined to parts of sessions first, so the log is
+    shuffled once and a robot user's rows spread over one task per chunk. Then the few parts of a
+    user are joined across chunks.
+    """
+    a = actions.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
+        "seq", "user_id", "behavior", seconds_to_ms("ts").alias("t_ms"))
+    a = distinct_actions(a.withColumn("_chunk", ordered.time_chunk("t_ms", chunk_ms)), together=["user_id", "_chunk"])
+    rows = a.select("user_id", "_chunk", F.col("t_ms").alias("start"), (F.col("t_ms") + gap).alias("end"),
+                    F.lit(1).cast("long").alias("actions"), F.when(F.col("behavior") == "buy", 1).otherwise(0).alias("buys"))
+
+    def joined(parts: DataFrame, keys: list[str]) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("start")
+        reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        begins = parts.withColumn("_begins", F.when(reach.isNull() | (F.col("start") > reach), 1).otherwise(0))
+        numbered = begins.withColumn("_number", F.sum("_begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        return numbered.groupBy(*keys, "_number").agg(
+            F.min("start").alias("start"), F.max("end").alias("end"), F.sum("actions").alias("actions"),
+            F.sum("buys").alias("buys")).drop("_number")
+
+    return joined(joined(rows, ["user_id", "_chunk"]).drop("_chunk"), ["user_id"]).select(
+        "user_id", F.col("start").alias("session_start_ms"), F.col("end").alias("session_end_ms"), "actions", "buys")
 
 
 def session_fixed_gap(spark: SparkSession, base: str, gap_ms: int = 10 * MINUTE_MS,
@@ -404,18 +412,7 @@ def session_fixed_gap(spark: SparkSession, base: str, gap_ms: int = 10 * MINUTE_
     Rows exactly one gap apart stay in one session; a session ends at its last
     time plus the gap.
     """
-    a = distinct_actions(user_actions(spark, base)
-                         .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-                         .select("seq", "user_id", "behavior", "ts"))
-    a = (a.withColumn("t_ms", seconds_to_ms("ts"))
-          .withColumn("_reach", F.col("t_ms") + F.lit(gap_ms)))
-    s = _sessions(a, ["user_id"], "t_ms", "_reach", chunk_ms)
-    return (s.groupBy("user_id", "session_no")
-             .agg(F.min("t_ms").alias("session_start_ms"),
-                  (F.max("t_ms") + F.lit(gap_ms)).alias("session_end_ms"),
-                  F.count(F.lit(1)).alias("actions"),
-                  F.count(F.when(F.col("behavior") == "buy", 1)).alias("buys"))
-             .drop("session_no"))
+    return _sessions(user_actions(spark, base), F.lit(gap_ms), chunk_ms)
 
 
 SESSION_FIXED_GAP_SQL = """
@@ -443,17 +440,8 @@ def session_dynamic_gap(spark: SparkSession, base: str, view_gap_ms: int = 10 *
     """
     if view_gap_ms <= 0 or other_gap_ms <= 0:
         raise ValueError("session gaps must be positive")
-    a = distinct_actions(user_actions(spark, base)
-                         .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-                         .select("seq", "user_id", "behavior", "ts"))
     gap = F.when(F.col("behavior") == "pv", F.lit(view_gap_ms)).otherwise(F.lit(other_gap_ms))
-    a = (a.withColumn("t_ms", seconds_to_ms("ts"))
-          .withColumn("_reach", F.col("t_ms") + gap))
-    s = _sessions(a, ["user_id"], "t_ms", "_reach", chunk_ms)
-    return (s.groupBy("user_id", "session_no")
-             .agg(F.min("t_ms").alias("session_start_ms"), F.max("_reach").alias("session_end_ms"),
-                  F.count(F.lit(1)).alias("actions"))
-             .drop("session_no"))
+    return _sessions(user_actions(spark, base), gap, chunk_ms).drop("buys")
 
 
 SESSION_DYNAMIC_GAP_SQL = """
