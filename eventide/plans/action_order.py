@@ -483,14 +483,12 @@ def window_reduce(spark: SparkSession, base: str, width_ms: int = 30 * MINUTE_MS
     """
     width_s = width_ms // 1000
     bits = max(1, (width_s - 1).bit_length())
-    a = distinct_actions(user_actions(spark, base)
-                         .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()))
-    start_s = floor_to(F.col("ts"), width_s)
-    a = a.withColumn("_ws", start_s).withColumn("_u", F.col("ts") - F.col("_ws"))
+    a = user_actions(spark, base).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    a = a.withColumn("_ws", floor_to(F.col("ts"), width_s)).withColumn("_u", F.col("ts") - F.col("_ws")).drop("ts")
     chunked = ordered.range_chunk(a, "seq", rows_per_chunk, "_chunk")
-    per_chunk = (chunked.groupBy("user_id", "_ws", "_chunk")
+    per_chunk = (distinct_actions(chunked, together=["user_id", "_ws", "_chunk"]).groupBy("user_id", "_ws", "_chunk")
                  .agg(F.sort_array(F.collect_list(F.struct("seq", "_u"))).alias("_rows"),
-                      F.min("seq").alias("_first_seq"), F.max("seq").alias("_last_seq"),
+                      F.min("seq").alias("_first_seq"),
                       F.min_by("_u", "seq").alias("_first_u"),
                       F.min_by("behavior", "seq").alias("_first_behavior"),
                       F.max_by(F.struct("item_id", "category_id"), "seq").alias("_last")))
@@ -515,14 +513,12 @@ def window_reduce(spark: SparkSession, base: str, width_ms: int = 30 * MINUTE_MS
     summary = F.struct(
         F.col("_first_seq").alias("first_seq"),
         F.when(~long_chunk, us).alias("raw"),
-        F.when(long_chunk, lo).alias("lo"), F.when(long_chunk, threshold).alias("thr"))
-    chunks = per_chunk.select("user_id", "_ws", "_first_seq", "_last_seq", "_first_u",
-                              "_first_behavior", "_last", summary.alias("_summary"))
-    merged = (chunks.groupBy("user_id", "_ws")
-              .agg(F.sort_array(F.collect_list("_summary")).alias("_parts"),
-                   F.min_by("_first_u", "_first_seq").alias("_b0"),
-                   F.min_by("_first_behavior", "_first_seq").alias("behavior"),
-                   F.max_by("_last", "_last_seq").alias("_last")))
+        F.when(long_chunk, lo).alias("lo"), F.when(long_chunk, threshold).alias("thr"),
+        F.col("_first_u").alias("first_u"), F.col("_first_behavior").alias("behavior"), F.col("_last").alias("last"))
+    parts = (per_chunk.select("user_id", "_ws", summary.alias("_summary")).groupBy("user_id", "_ws")
+             .agg(F.sort_array(F.collect_list("_summary")).alias("_parts")))
+    merged = parts.select("user_id", "_ws", "_parts", F.col("_parts")[0]["first_u"].alias("_b0"),
+                          F.col("_parts")[0]["behavior"].alias("behavior"), F.element_at("_parts", -1)["last"].alias("_last"))
 
     def compose(acc, part):
         stepped = F.when(acc >= part["thr"], part["lo"] + 1).otherwise(part["lo"])

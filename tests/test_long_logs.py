@@ -22,3 +22,8 @@ def plan(frame):
 def test_sessions_shuffle_the_log_once(spark, small_log, job):
     """The second shuffle has only parts of sessions."""
     assert plan(job(spark, small_log)).count("Exchange hashpartitioning") == 2
+
+
+def test_ordered_reduce_shuffles_the_log_once(spark, small_log):
+    """The second shuffle has only summaries."""
+    assert plan(ao.window_reduce(spark, small_log)).count("Exchange hashpartitioning") == 2
