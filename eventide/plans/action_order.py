@@ -309,9 +309,8 @@ FROM a
 # ---------------------------------------------------------------- count windows
 
 def _item_ordinals(spark: SparkSession, base: str, rows_per_chunk: int) -> DataFrame:
-    a = distinct_actions(user_actions(spark, base).where(F.col("item_id").isNotNull())
-                         .select("seq", "item_id", "behavior"))
-    chunked = ordered.range_chunk(a, "seq", rows_per_chunk, "_chunk")
+    a = user_actions(spark, base).where(F.col("item_id").isNotNull()).select("seq", "item_id", "behavior")
+    chunked = distinct_actions(ordered.range_chunk(a, "seq", rows_per_chunk, "_chunk"), together=["item_id", "_chunk"])
     return ordered.keyed_ordinal(chunked, ["item_id"], "seq", "_chunk", out="ordinal")
 
 

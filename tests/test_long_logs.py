@@ -27,3 +27,8 @@ def test_sessions_shuffle_the_log_once(spark, small_log, job):
 def test_ordered_reduce_shuffles_the_log_once(spark, small_log):
     """The second shuffle has only summaries."""
     assert plan(ao.window_reduce(spark, small_log)).count("Exchange hashpartitioning") == 2
+
+
+def test_count_windows_deal_the_log_by_item_at_once(spark, small_log):
+    assert "hashpartitioning(seq" not in plan(ao.count_window_tumbling(spark, small_log))
+    assert "hashpartitioning(seq" not in plan(ao.count_window_sliding(spark, small_log))
