@@ -32,3 +32,7 @@ def test_ordered_reduce_shuffles_the_log_once(spark, small_log):
 def test_count_windows_deal_the_log_by_item_at_once(spark, small_log):
     assert "hashpartitioning(seq" not in plan(ao.count_window_tumbling(spark, small_log))
     assert "hashpartitioning(seq" not in plan(ao.count_window_sliding(spark, small_log))
+
+
+def test_lateness_is_found_once_for_counts_and_late_records(spark, small_log):
+    assert "Window" not in plan(ao.late_window_audit(spark, small_log))
