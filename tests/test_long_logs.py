@@ -8,6 +8,9 @@ def test_a_long_log_is_spread_over_more_tasks(spark):
     log = spark.range(200).withColumnRenamed("id", "seq")
     spread = cs.distinct_actions(log.union(log), rows_per_task=10)
     assert spread.rdd.getNumPartitions() == 40 and spread.count() == 200
+
+
+@pytest.fixture()
 def small_log(spark, scratch):
     spark.createDataFrame([(i, i % 3, i % 5, 1, "pv", 60 * i) for i in range(50)],
                           "seq long, user_id long, item_id long, category_id int, behavior string, ts long"
@@ -19,6 +22,7 @@ def plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("job", [ao.session_fixed_gap, ao.session_dynamic_gap])
 def test_sessions_shuffle_the_log_once(spark, small_log, job):
     """The second shuffle has only parts of sessions."""
     assert plan(job(spark, small_log)).count("Exchange hashpartitioning") == 2
