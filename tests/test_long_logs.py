@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from eventide.plans import action_order as ao
@@ -40,3 +42,15 @@ def test_count_windows_deal_the_log_by_item_at_once(spark, small_log):
 
 def test_lateness_is_found_once_for_counts_and_late_records(spark, small_log):
     assert "Window" not in plan(ao.late_window_audit(spark, small_log))
+
+
+@pytest.mark.parametrize("job", [cs.hot_items])
+def test_no_step_over_a_long_log_keeps_the_usual_number_of_tasks(spark, small_log, monkeypatch, job):
+    """Of all shuffles, only the one of each task's best few has the session's number of partitions."""
+    expected = sorted(job(spark, small_log).collect())
+    monkeypatch.setattr(cs.tasks_for, "__defaults__", (2,))
+    monkeypatch.setattr(cs._sliding_view_counts, "__kwdefaults__", {"rows_per_task": 2})
+    result = job(spark, small_log)
+    assert sorted(result.collect()) == expected
+    dealt = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", plan(result).partition("Initial Plan")[0])
+    assert {int(n) for keys, n in dealt if not keys.startswith("window_end_ms")} == {25}
