@@ -69,12 +69,13 @@ def time_chunk(ms_col: Column | str, width_ms: int) -> Column:
 def prefix_aggregate(df: DataFrame, value: Column | str, agg: str,
                      order_cols: Sequence[Column | str], chunk_col: str,
                      keys: Sequence[str] = (), inclusive: bool = True,
-                     out: str = "prefix") -> DataFrame:
+                     out: str = "prefix", tasks: int | None = None) -> DataFrame:
     """Running ``agg`` of ``value`` per key in (chunk, order_cols) order.
 
     ``inclusive`` counts the current row; otherwise only earlier rows count, and
     the first row of a key gets null (``sum``/``max``/``min``) or 0 (``count``).
     Ties in ``order_cols`` must be broken by the caller so the order is total.
+    The chunk totals of the keys are dealt to ``tasks`` tasks, or to the session's number of them.
     """
     fn = _AGGS[agg]
     keys = list(keys)
@@ -86,6 +87,8 @@ def prefix_aggregate(df: DataFrame, value: Column | str, agg: str,
     with_local = df.withColumn("_local", fn(v).over(w_local))
 
     totals = df.groupBy(*part).agg(fn(v).alias("_chunk_total"))
+    if tasks and keys:
+        totals = totals.repartition(tasks, *keys)
     merge = F.sum if agg in ("sum", "count") else fn
     w_chunks = Window.orderBy(chunk_col) if not keys else Window.partitionBy(*keys).orderBy(chunk_col)
     carry = totals.select(
@@ -110,7 +113,7 @@ def prefix_aggregate(df: DataFrame, value: Column | str, agg: str,
 
 
 def keyed_ordinal(df: DataFrame, keys: Sequence[str], order_col: str, chunk_col: str,
-                  out: str = "ordinal") -> DataFrame:
+                  out: str = "ordinal", tasks: int | None = None) -> DataFrame:
     """1-based position of each row within its key, in ``order_col`` order."""
     return prefix_aggregate(df, F.lit(1), "count", [order_col], chunk_col, keys,
-                            inclusive=True, out=out)
+                            inclusive=True, out=out, tasks=tasks)

@@ -18,7 +18,7 @@ from eventide.functions.time import HOUR_MS, MINUTE_MS, floor_to, seconds_to_ms
 from eventide.operators import ordered
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import with_sliding_windows
-from eventide.plans.clickstream import distinct_actions
+from eventide.plans.clickstream import distinct_actions, tasks_for
 from eventide.session import work_path
 from eventide.sources.tables import user_actions
 
@@ -316,22 +316,31 @@ FROM a
 
 # ---------------------------------------------------------------- count windows
 
-def _item_ordinals(spark: SparkSession, base: str, rows_per_chunk: int) -> DataFrame:
+def _item_blocks(spark: SparkSession, base: str, size: int, rows_per_chunk: int) -> tuple[DataFrame, int]:
+    """A summary of every ``size`` consecutive actions (by ``seq``) of an item, and the number of tasks that such a log needs.
+
+    Actions are summarised where they are numbered; only the parts of blocks move on.
+    """
     a = user_actions(spark, base).where(F.col("item_id").isNotNull()).select("seq", "item_id", "behavior")
-    chunked = distinct_actions(ordered.range_chunk(a, "seq", rows_per_chunk, "_chunk"), together=["item_id", "_chunk"])
-    return ordered.keyed_ordinal(chunked, ["item_id"], "seq", "_chunk", out="ordinal")
+    tasks = tasks_for(a)
+    chunked = distinct_actions(ordered.range_chunk(a, "seq", rows_per_chunk, "_chunk"), together=["item_id", "_chunk"],
+                               tasks=tasks)
+    o = ordered.keyed_ordinal(chunked, ["item_id"], "seq", "_chunk", out="ordinal", tasks=tasks)
+    parts = (o.groupBy("item_id", "_chunk", F.floor((F.col("ordinal") - 1) / size).cast("bigint").alias("b"))
+              .agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi"),
+                   F.count(F.when(F.col("behavior") == "pv", 1)).alias("pv")))
+    blocks = (parts.repartition(tasks, "item_id", "b").groupBy("item_id", "b")
+              .agg(F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("pv").alias("pv")))
+    return blocks, tasks
 
 
 def count_window_tumbling(spark: SparkSession, base: str, size: int = 100,
                           rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Per item, one row per full block of ``size`` consecutive actions (by ``seq``)."""
-    o = _item_ordinals(spark, base, rows_per_chunk)
-    block = F.floor((F.col("ordinal") - 1) / size).cast("bigint").alias("block_index")
-    return (o.groupBy("item_id", block)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min("seq").alias("first_seq"),
-                  F.max("seq").alias("last_seq"),
-                  F.count(F.when(F.col("behavior") == "pv", 1)).alias("pv_count"))
-             .where(F.col("_n") == size).drop("_n"))
+    blocks, _ = _item_blocks(spark, base, size, rows_per_chunk)
+    return blocks.where(F.col("n") == size).select(
+        "item_id", F.col("b").alias("block_index"), F.col("lo").alias("first_seq"), F.col("hi").alias("last_seq"),
+        F.col("pv").alias("pv_count"))
 
 
 COUNT_WINDOW_TUMBLING_SQL = """
@@ -348,19 +357,15 @@ def count_window_sliding(spark: SparkSession, base: str, size: int = 100, slide:
     """Per item, at every ``slide``-th action, a result over up to the last ``size``.
 
     Records are summarised per block of ``slide`` numbers; each block feeds the
-    ``size / slide`` windows that cover it, so a window is one partially
-    aggregated group and no key is ever scanned by a single task.
+    ``size / slide`` windows that cover it, so no key is ever scanned by a single task.
     """
     if size % slide:
         raise ValueError("size must be a multiple of slide")
     k = size // slide
-    o = _item_ordinals(spark, base, rows_per_chunk)
-    blocks = (o.groupBy("item_id", F.floor((F.col("ordinal") - 1) / slide).cast("bigint").alias("b"))
-               .agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi"),
-                    F.count(F.when(F.col("behavior") == "pv", 1)).alias("pv")))
+    blocks, tasks = _item_blocks(spark, base, slide, rows_per_chunk)
     fed = (blocks.withColumn("_off", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
                  .withColumn("e", F.col("b") + F.col("_off")))
-    return (fed.groupBy("item_id", "e")
+    return (fed.repartition(tasks, "item_id", "e").groupBy("item_id", "e")
                .agg(F.max(F.when(F.col("b") == F.col("e"), F.col("n"))).alias("_last_n"),
                     F.min("lo").alias("first_seq"), F.max(F.when(F.col("b") == F.col("e"), F.col("hi")))
                     .alias("last_seq"),

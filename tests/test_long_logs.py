@@ -44,7 +44,7 @@ def test_lateness_is_found_once_for_counts_and_late_records(spark, small_log):
     assert "Window" not in plan(ao.late_window_audit(spark, small_log))
 
 
-@pytest.mark.parametrize("job", [cs.hot_items, cs.category_hot_items_daily])
+@pytest.mark.parametrize("job", [cs.hot_items, cs.category_hot_items_daily, ao.count_window_tumbling, ao.count_window_sliding])
 def test_no_step_over_a_long_log_keeps_the_usual_number_of_tasks(spark, small_log, monkeypatch, job):
     """Of all shuffles, only the one of each task's best few has the session's number of partitions."""
     expected = sorted(job(spark, small_log).collect())
