Read a batch of the action log once in the hot items timer

Symptom: user_timer_process_hot_items read every batch twice: once to store the positions it had applied, once for the new records.
Evidence: over 6.45 million actions the profiler counted 12.93 million rows read, and two stages scanned and deduplicated the same log.
Fix: SeenPositions keeps the new records until the batch is done and takes the positions from them. They were kept before too, but never freed; now each batch frees them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1633 -> 1678 s, shuffle 3.52 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 11.10 -> 5.81 GB, longest task 21 -> 34 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 5109 -> 4563 s, shuffle 20.11 -> 12.05 GB, spill 6.38 -> 3.39 GB, read 55.07 -> 34.81 GB, longest task 61 -> 64 s, peak JVM execution memory of a task 906 -> 470 MB; with hot keys, at 1 GB of input CPU 1999 -> 1549 s, shuffle 3.47 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 11.07 -> 5.79 GB, longest task 24 -> 33 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -73,8 +73,11 @@ def hot_item_views(actions: DataFrame, size_ms: int = 20 * MINUTE_MS, slide_ms:
 
 
 def actions_in_order(batch: DataFrame, seen: SeenPositions, batch_id: int, carried: int | None) -> DataFrame:
-    """The batch's new records with ``t_ms`` and ``max_before``, the clock on their arrival."""
-    fresh = seen.fresh(batch, batch_id).withColumn("t_ms", seconds_to_ms("ts")).cache()
+    """The batch's new records with ``t_ms`` and ``max_before``, the clock on their arrival.
+
+    They can be read until ``seen.release()``.
+    """
+    fresh = seen.fresh(batch, batch_id).withColumn("t_ms", seconds_to_ms("ts"))
     return arrival_watermarks(fresh).withColumn("max_before", F.greatest("max_before", F.lit(carried).cast("long")))
 
 
@@ -105,6 +108,7 @@ def _closed_windows(source: DataFrame, root: str, keys: str, count: Callable[[Da
         state.write(batch_id, counts.where(~closed).withColumn("max_t", F.lit(None).cast("long"))
                     .unionByName(clock_row))
         counts.unpersist()
+        seen.release()
 
     run_batches(source, process, f"{root}/checkpoint")
     if finish:

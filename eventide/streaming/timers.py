@@ -115,6 +115,7 @@ def user_timer_process(spark: SparkSession, base: str, root: str | None = None,
         write_batch_output(hot_item_views(actions, size_ms, slide_ms).withColumn("clock", at(clock // 1000)),
                            f"{root}/views", batch_id)
         clocks.write(batch_id, spark.createDataFrame([(clock,)], "max_t long"))
+        seen.release()
 
     run_batches(source, process, f"{root}/checkpoint")
     before = spark.conf.get(PROVIDER)

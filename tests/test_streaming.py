@@ -196,6 +196,23 @@ def test_positions_of_a_repeated_batch_are_fresh_again(spark, scratch):
     assert fresh[::2] == fresh[1::2] == [[("a", 1), ("a", 2), ("b", 1)], [("a", 3), ("a", 7)], [("a", 8), (None, 1)]]
 
 
+def test_a_batch_is_read_once_for_its_new_records_and_their_positions(spark, scratch):
+    from eventide.streaming.microbatch import SeenPositions
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(position):
+        reads.add(1)
+        return (position // 2,)  # each position comes twice
+
+    seen = SeenPositions(spark, f"{scratch}/seen", "seq")
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(range(40), 2).map(read), "seq long")
+    fresh = seen.fresh(batch, 0)
+    assert fresh.count() == 20 and fresh.agg(F.max("seq")).first()[0] == 19
+    assert reads.value == 40
+    seen.release()
+    assert sorted(tuple(row) for row in seen.state.read_before().collect()) == [(0, 0, 19)]
+
+
 def test_behavior_windows_are_appended_once(spark, odd, scratch):
     folder = split_by_seq(spark, odd, "user_actions", "seq", 3, scratch)
     got = jobs.behavior_window_counts_stream(spark, folder, root=os.path.join(scratch, "bw"), glob=None,
