@@ -213,6 +213,31 @@ def test_a_batch_is_read_once_for_its_new_records_and_their_positions(spark, scr
     assert sorted(tuple(row) for row in seen.state.read_before().collect()) == [(0, 0, 19)]
 
 
+def test_positions_are_stored_as_ranges_however_batches_cut_them(spark, scratch):
+    from eventide.streaming.microbatch import SeenPositions
+    seen = SeenPositions(spark, f"{scratch}/seen", "at", "log string", span=10)
+    stored = []
+    for number, ats in enumerate([[0, 1, 1, 4, 12, None], [2, 3, 8, 12], [6, 7, 11, 13, 0], []]):
+        seen.fresh(spark.createDataFrame([("a", at) for at in ats] + [(None, 5)], "log string, at long"), number)
+        ranges = [tuple(row) for row in seen.state.read_before().where("low is not null").collect()]
+        stored.append(sorted(row[1:] for row in ranges if row[0]))
+        assert [row[1:] for row in ranges if not row[0]] == [(0, 5, 5)]
+    seen.release()
+    assert stored == [[(0, 0, 1), (0, 4, 4), (1, 12, 12)], [(0, 0, 4), (0, 8, 8), (1, 12, 12)],
+                      *[[(0, 0, 4), (0, 6, 8), (1, 11, 13)]] * 2]
+
+
+def test_the_first_batch_is_shuffled_once_for_its_positions(spark, scratch):
+    from eventide.streaming.microbatch import SeenPositions
+    seen = SeenPositions(spark, f"{scratch}/seen", "seq", span=10)
+    seen.fresh(spark.range(100).selectExpr("id AS seq"), 0)
+    rows = seen.kept.selectExpr("part", "seq AS low", "seq AS high")
+    plan = seen._merged(rows, ["part"])._jdf.queryExecution().executedPlan().toString()
+    above, _, below = plan.partition("InMemoryRelation")
+    assert "Window" in above and "Exchange" not in above and "Exchange" in below
+    seen.release()
+
+
 def test_behavior_windows_are_appended_once(spark, odd, scratch):
     folder = split_by_seq(spark, odd, "user_actions", "seq", 3, scratch)
     got = jobs.behavior_window_counts_stream(spark, folder, root=os.path.join(scratch, "bw"), glob=None,
