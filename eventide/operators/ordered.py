Shuffle the action log once to find late records

Symptom: late_window_audit read the action log five times and shuffled it three times before it could tell which records are late.
Evidence: over 6.45 million actions the profiler counted 45.0 million rows read and 354 MB of shuffle. Two stages only counted rows, and the copies were dropped twice: for the records and for the largest time of each chunk.
Fix: one pass gives the log's length and quantiles. Records are dealt by chunk at once, so copies and watermarks are found in one sort. The chunks' largest times come from the log as it is, as copies don't change them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1071 -> 864 s, shuffle 3.74 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 3.74 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 772 -> 235 MB; at 6 GB of input CPU 4232 -> 2250 s, shuffle 22.14 -> 7.67 GB, spill 0.00 -> 0.00 GB, read 28.28 -> 21.08 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 1103 -> 923 s, shuffle 3.63 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 3.54 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 772 -> 235 MB.

@@ -32,20 +32,31 @@ QUANTILES = 256
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
 
 
+def count_and_quantiles(df: DataFrame, order_col: str) -> tuple[int, list[int] | None]:
+    """How many values an integer column has, and those that cut it into ``QUANTILES`` equal shares, from one pass."""
+    shares = [i / QUANTILES for i in range(QUANTILES + 1)]
+    return tuple(df.agg(F.count(order_col), F.percentile_approx(order_col, shares, 100 * QUANTILES)).first())
+
+
 def range_chunk(df: DataFrame, order_col: str, rows_per_chunk: int = 1_000_000,
-                chunk_col: str = "_chunk") -> DataFrame:
+                chunk_col: str = "_chunk", values: tuple[int, list[int] | None] | None = None) -> DataFrame:
     """Add ``chunk_col`` = ranges of an integer ordering column with about ``rows_per_chunk`` rows each.
 
     The ranges lie between approximate quantiles, so values far from all others don't put the rest
     into one chunk. Beyond ``QUANTILES`` chunks, each range between two quantiles is cut into equal widths.
-    Rows without a value are in the first chunk.
+    Rows without a value are in the first chunk. ``values``, from ``count_and_quantiles``, saves reading
+    ``df`` for them.
     """
-    n_chunks = math.ceil(df.agg(F.count(order_col)).first()[0] / max(1, rows_per_chunk))
+    count, quantiles = values or (df.agg(F.count(order_col)).first()[0], None)
+    n_chunks = math.ceil(count / max(1, rows_per_chunk))
     if n_chunks <= 1:
         # 0, yet no constant: Spark drops constants from the keys of a group, and rows dealt by them would move again
         return df.withColumn(chunk_col, F.coalesce(F.pmod(F.col(order_col), F.lit(1)), F.lit(0)).cast("bigint"))
     ranges = min(n_chunks, QUANTILES)
-    cuts = df.agg(F.percentile_approx(order_col, [i / ranges for i in range(ranges + 1)], 100 * QUANTILES)).first()[0]
+    if quantiles:
+        cuts = [*quantiles[::QUANTILES // ranges], quantiles[-1]]
+    else:
+        cuts = df.agg(F.percentile_approx(order_col, [i / ranges for i in range(ranges + 1)], 100 * QUANTILES)).first()[0]
     edges, parts = sorted(set(cuts)), math.ceil(n_chunks / ranges)
     edges = edges if len(edges) > 1 else [edges[0], edges[0] + 1]
 
@@ -69,13 +80,14 @@ def time_chunk(ms_col: Column | str, width_ms: int) -> Column:
 def prefix_aggregate(df: DataFrame, value: Column | str, agg: str,
                      order_cols: Sequence[Column | str], chunk_col: str,
                      keys: Sequence[str] = (), inclusive: bool = True,
-                     out: str = "prefix", tasks: int | None = None) -> DataFrame:
+                     out: str = "prefix", tasks: int | None = None, totals_of: DataFrame | None = None) -> DataFrame:
     """Running ``agg`` of ``value`` per key in (chunk, order_cols) order.
 
     ``inclusive`` counts the current row; otherwise only earlier rows count, and
     the first row of a key gets null (``sum``/``max``/``min``) or 0 (``count``).
     Ties in ``order_cols`` must be broken by the caller so the order is total.
     The chunk totals of the keys are dealt to ``tasks`` tasks, or to the session's number of them.
+    They are taken from ``totals_of``, if given: rows that have the same totals as ``df`` but are cheaper to get.
     """
     fn = _AGGS[agg]
     keys = list(keys)
@@ -86,7 +98,7 @@ def prefix_aggregate(df: DataFrame, value: Column | str, agg: str,
                .rowsBetween(Window.unboundedPreceding, frame_end))
     with_local = df.withColumn("_local", fn(v).over(w_local))
 
-    totals = df.groupBy(*part).agg(fn(v).alias("_chunk_total"))
+    totals = (df if totals_of is None else totals_of).groupBy(*part).agg(fn(v).alias("_chunk_total"))
     if tasks and keys:
         totals = totals.repartition(tasks, *keys)
     merge = F.sum if agg in ("sum", "count") else fn

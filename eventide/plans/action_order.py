@@ -26,14 +26,15 @@ ROWS_PER_CHUNK = 1_000_000
 
 
 def arrival_watermarks(df: DataFrame, t_col: str = "t_ms", out: str = "max_before",
-                       rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+                       rows_per_chunk: int = ROWS_PER_CHUNK, with_copies: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = the largest ``t_col`` among rows with a smaller ``seq``.
 
-    Rows that already have a ``_chunk`` of ``seq`` keep it.
+    Rows that already have a ``_chunk`` of ``seq`` keep it. ``with_copies`` is ``df`` before its copies were
+    dropped. They don't change a chunk's largest time, so it is found there without dropping them again.
     """
     chunked = df if "_chunk" in df.columns else ordered.range_chunk(df, "seq", rows_per_chunk, "_chunk")
     return (ordered.prefix_aggregate(chunked, t_col, "max", ["seq"], "_chunk",
-                                     inclusive=False, out=out)
+                                     inclusive=False, out=out, totals_of=with_copies)
             .drop("_chunk"))
 
 
@@ -133,9 +134,12 @@ def _classified_actions(actions: DataFrame, width_ms: int, lateness_ms: int, row
     They are stored, as jobs read them once for the counts and once for the records that come too late.
     """
     used = actions.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("ts").isNotNull())
-    # chunks are found in the log as it is, not after a shuffle
-    a = distinct_actions(ordered.range_chunk(used.select("seq", "user_id", "item_id", "ts"), "seq", rows_per_chunk))
-    w = arrival_watermarks(a.withColumn("t_ms", seconds_to_ms("ts")))
+    used = used.select("seq", "user_id", "item_id", "ts")
+    values = ordered.count_and_quantiles(used, "seq")
+    # dealt by chunk at once, so copies and watermarks are found in one shuffle and one sort
+    chunked = ordered.range_chunk(used, "seq", rows_per_chunk, values=values).withColumn("t_ms", seconds_to_ms("ts"))
+    a = distinct_actions(chunked, together=["_chunk"], tasks=tasks_for(used, rows=values[0]), in_order=True)
+    w = arrival_watermarks(a, with_copies=chunked)
     w = (w.withColumn("watermark_ms", F.col("max_before") - 1)
           .withColumn("window_start_ms", floor_to(F.col("t_ms"), width_ms)))
     path = work_path(actions.sparkSession, "classified-actions")

@@ -20,7 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor_to, seconds_to_ms
@@ -36,22 +36,28 @@ BEHAVIORS = ("pv", "cart", "fav", "buy")
 ROWS_PER_TASK = 1_000_000
 
 
-def tasks_for(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int:
-    """The session's number of shuffle partitions, or more for a table too long for it."""
-    return max(math.ceil(df.count() / rows_per_task), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def tasks_for(df: DataFrame, rows_per_task: int = ROWS_PER_TASK, *, rows: int | None = None) -> int:
+    """The session's number of shuffle partitions, or more for a table too long for it. ``rows`` saves counting them."""
+    rows = df.count() if rows is None else rows
+    return max(math.ceil(rows / rows_per_task), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def distinct_actions(df: DataFrame, rows_per_task: int = ROWS_PER_TASK, together: Sequence[str] = (),
-                     tasks: int | None = None) -> DataFrame:
+                     tasks: int | None = None, in_order: bool = False) -> DataFrame:
     """One row per ``seq``: replayed copies are identical, so any copy will do.
 
     A log too long for the session's number of shuffle partitions gets more of them, so a task's
     memory doesn't grow with the log. Rows equal in the columns ``together`` meet in one task, so later
     steps that group by these columns don't shuffle the log again. ``tasks`` saves counting the rows.
+    ``in_order`` is for later steps that need these rows sorted by ``seq``: copies are then found as
+    neighbours in the same sort, without a table of all rows in memory.
     """
     tasks = tasks or tasks_for(df, rows_per_task)
     if together or tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
         df = df.repartition(tasks, *(together or ["seq"]))
+    if in_order:
+        copy = F.row_number().over(Window.partitionBy(*together, "seq").orderBy("seq"))
+        return df.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
     return df.dropDuplicates([*together, "seq"])
 
 

@@ -5,6 +5,7 @@ import os
 import sqlite3
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.functions.feeds import parse_object, payload_text
@@ -27,11 +28,12 @@ def test_text_after_a_json_object_is_not_accepted(spark):
     assert {r.text for r in parsed.where("accepted").collect()} == set(whole)
 
 
-def test_one_outlier_leaves_chunks_even(spark):
+@pytest.mark.parametrize("known", [False, True])
+def test_one_outlier_leaves_chunks_even(spark, known):
     """All records but one lie within two weeks."""
     frame = spark.range(200_000).select((F.lit(1_709_510_400_000) + F.col("id") * 6000).alias("t")).union(
         spark.createDataFrame([(0,), (None,)], "t long"))
-    chunks = ordered.range_chunk(frame, "t", 10_000)
+    chunks = ordered.range_chunk(frame, "t", 10_000, values=ordered.count_and_quantiles(frame, "t") if known else None)
     counts = chunks.groupBy("_chunk").agg(F.count("*").alias("n"), F.min("t").alias("low"), F.max("t").alias("high")).orderBy("_chunk").collect()
     assert len(counts) >= 20 and max(r.n for r in counts) < 15_000
     assert all(a.high < b.low for a, b in zip(counts, counts[1:]))

@@ -4,6 +4,7 @@ import pytest
 
 from eventide.plans import action_order as ao
 from eventide.plans import clickstream as cs
+from eventide.sources.tables import USER_ACTIONS_SCHEMA
 
 
 def test_a_long_log_is_spread_over_more_tasks(spark):
@@ -44,6 +45,31 @@ def test_lateness_is_found_once_for_counts_and_late_records(spark, small_log):
     assert "Window" not in plan(ao.late_window_audit(spark, small_log))
 
 
+def test_lateness_reads_a_log_three_times(spark):
+    """Once for its length and quantiles, once for the chunks' largest times, once for the records."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(seq):
+        reads.add(1)
+        seq //= 2  # each record comes twice
+        return seq, 1, 7, 1, "pv", 600 + seq * 600 * (-1) ** seq
+
+    log = spark.createDataFrame(spark.sparkContext.parallelize(range(80), 2).map(read), USER_ACTIONS_SCHEMA, verifySchema=False)
+    found = ao._classified_actions(log, 1_800_000, 3_600_000, rows_per_chunk=20)
+    assert reads.value == 3 * 80
+    latest, expected = None, []
+    for seq in range(40):
+        expected.append((seq, latest))
+        latest = max(latest or 0, (600 + seq * 600 * (-1) ** seq) * 1000 - 1)
+    assert sorted(tuple(row) for row in found.select("seq", "watermark_ms").collect()) == expected
+
+
+def test_copies_are_dropped_in_order_too(spark):
+    rows = spark.createDataFrame([(0, None, 5), (0, None, 5), (0, 3, 1), (1, 9, 2), (0, 3, 1)], "part int, seq long, item int")
+    kept = cs.distinct_actions(rows, together=["part"], in_order=True).collect()
+    assert {tuple(row) for row in kept} == {(0, None, 5), (0, 3, 1), (1, 9, 2)} and len(kept) == 3
+
+
 @pytest.mark.parametrize("job", [cs.hot_items, cs.category_hot_items_daily, ao.count_window_tumbling, ao.count_window_sliding])
 def test_no_step_over_a_long_log_keeps_the_usual_number_of_tasks(spark, small_log, monkeypatch, job):
     """Of all shuffles, only the one of each task's best few has the session's number of partitions."""
